@@ -239,7 +239,7 @@ e AS (
   FROM r)
 SELECT row_id, monthly_emi,
        round_even(monthly_emi / NULLIF(income / 12.0, 0) * 10000.0, 0) / 10000.0 AS emi_to_income_ratio,
-       dti, least(greatest(dti, 0.01), 5.0) AS dti_clipped
+       dti, CASE WHEN dti IS NULL THEN NULL ELSE least(greatest(dti, 0.01), 5.0) END AS dti_clipped
 FROM e"""
 
 

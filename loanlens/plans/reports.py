@@ -230,11 +230,17 @@ FROM clean""")
 
 
 # ------------------------------------------------------------ dashboard tables
+# These also accept the clean table directly, so a build job can compute them
+# from the exact table it has just stored.
 
-def utilization_summary(spark: SparkSession, base: str) -> DataFrame:
+def _source(spark, base, clean):
+    return clean if clean is not None else clean_table(spark, base)
+
+
+def utilization_summary(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
     """Per tier: customers, mean utilization and the low/medium/high utilization shares."""
     u = F.col("credit_utilization")
-    g = clean_table(spark, base).groupBy("risk_label").agg(
+    g = _source(spark, base, clean).groupBy("risk_label").agg(
         _rows().alias("customers"), avg(u).alias("m"),
         X.count_if(u < 0.3).alias("lo"), X.count_if((u >= 0.3) & (u < 0.6)).alias("mid"),
         X.count_if(u >= 0.6).alias("hi"))
@@ -260,9 +266,9 @@ SELECT risk_label, count(*)::BIGINT AS customers, {_even('avg(credit_utilization
 FROM clean GROUP BY risk_label""")
 
 
-def utilization_kpis(spark: SparkSession, base: str) -> DataFrame:
+def utilization_kpis(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
     """Mean utilization percent, customers above 60% utilization, total lent."""
-    return clean_table(spark, base).agg(
+    return _source(spark, base, clean).agg(
         _e(avg("credit_utilization") * 100.0, 1).alias("avg_utilization_pct"),
         X.count_if(F.col("credit_utilization") > 0.6).alias("high_util_customers"),
         _e(s_um("loan_amount"), 0).alias("total_portfolio"))
@@ -275,9 +281,9 @@ SELECT {_even('avg(credit_utilization) * 100.0', 1)} AS avg_utilization_pct,
 FROM clean""")
 
 
-def repayment_summary(spark: SparkSession, base: str) -> DataFrame:
+def repayment_summary(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
     """Per repayment band: customers, mean score and defaults, High-risk percent."""
-    g = (clean_table(spark, base).withColumn("repayment_band", B.repayment_band())
+    g = (_source(spark, base, clean).withColumn("repayment_band", B.repayment_band())
          .filter(F.col("repayment_band").isNotNull())
          .groupBy("repayment_band").agg(_rows().alias("customers"), avg("credit_score").alias("s"),
                                         avg("num_defaults").alias("d"), X.count_if(_high()).alias("h")))
@@ -298,18 +304,18 @@ FROM (SELECT *, CASE WHEN repayment_history >= 0 AND repayment_history <= 8 THEN
 WHERE repayment_band IS NOT NULL GROUP BY repayment_band""")
 
 
-def defaults_distribution(spark: SparkSession, base: str) -> DataFrame:
+def defaults_distribution(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
     """Customers per number of past defaults."""
-    return clean_table(spark, base).groupBy("num_defaults").agg(_rows().alias("customers"))
+    return _source(spark, base, clean).groupBy("num_defaults").agg(_rows().alias("customers"))
 
 
 DEFAULTS_DISTRIBUTION_SQL = with_clean("""
 SELECT num_defaults, count(*)::BIGINT AS customers FROM clean GROUP BY num_defaults""")
 
 
-def tier_summary(spark: SparkSession, base: str) -> DataFrame:
+def tier_summary(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
     """The full per-tier summary, in display order (tier_code)."""
-    g = clean_table(spark, base).groupBy("risk_label").agg(
+    g = _source(spark, base, clean).groupBy("risk_label").agg(
         _rows().alias("customers"), avg("credit_score").alias("s"), avg("income").alias("i"),
         avg("debt_to_income_ratio").alias("dti"), avg("credit_utilization").alias("u"),
         avg("num_defaults").alias("d"), s_um("loan_amount").alias("t"))
@@ -329,9 +335,9 @@ SELECT risk_label,
 FROM clean GROUP BY risk_label""")
 
 
-def risk_kpis(spark: SparkSession, base: str) -> DataFrame:
+def risk_kpis(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
     """Customers, High-risk count, portfolio at risk, mean score, income and DTI."""
-    return clean_table(spark, base).agg(
+    return _source(spark, base, clean).agg(
         _rows().alias("total_customers"), X.count_if(_high()).alias("high_risk_count"),
         _e(F.coalesce(s_um(F.when(_high(), F.col("loan_amount"))), F.lit(0.0)), 0).alias("portfolio_at_risk"),
         _e(avg("credit_score"), 0).alias("avg_credit_score"),
