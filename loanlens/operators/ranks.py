@@ -25,8 +25,11 @@ def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(order_col, probs, 1000).alias("q")).first()["q"] or []
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_ord", outputCol="_bucket", handleInvalid="keep").transform(
-        df.withColumn("_ord", F.col(order_col).cast("double"))).drop("_ord")
+    if len(splits) < 3:
+        bucketed = df.withColumn("_bucket", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol="_ord", outputCol="_bucket", handleInvalid="keep").transform(
+            df.withColumn("_ord", F.col(order_col).cast("double"))).drop("_ord")
     totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_{v}_tot") for v in value_cols])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", *[

@@ -281,3 +281,20 @@ def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
         ("clean_null_cells", sum(int(clean_row[c]) for c in clean.columns)),
     ]
     return spark.createDataFrame(rows, "metric string, value bigint")
+
+
+def approx_trim_bounds(spark: SparkSession, base: str, rank_error: float = 0.001) -> DataFrame:
+    """Opt-in sketch bounds for the income-then-loan trim on very large tables:
+    each bound is an actual value within ``rank_error * rows_in`` ranks of the
+    exact percentile; the row counts are exact for the returned bounds."""
+    from loanlens.operators.quantiles import approx_quantile_scalars
+
+    accuracy = int(2.0 / rank_error)
+
+    def sketch_bounds(df, column, lo, hi):
+        q = approx_quantile_scalars(df, [column], [lo, hi], accuracy)[column]
+        return C.TrimStep(column, q[lo], q[hi])
+
+    build = clean_build(spark, base)
+    _, steps = C.trim_quantiles(build.filled, bounds_fn=sketch_bounds)
+    return spark.createDataFrame(trim_report(build.filled, steps), TRIM_SCHEMA)
