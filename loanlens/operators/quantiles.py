@@ -29,7 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SKETCH_ACCURACY = 10000
+SKETCH_MARGIN = 3.0 / SKETCH_ACCURACY
 BRACKET_LIMIT = 200_000
+# Brackets expected to hold at most this many values are returned with the
+# verification counts, saving the separate pick pass.
+COLLECT_LIMIT = 20_000
 HISTOGRAM_BINS = 1024
 
 
@@ -56,13 +60,23 @@ def _brackets_frame(spark, keys, key_types, brackets):
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
+def sketch_probabilities(sketch_probs: dict) -> list[float]:
+    """The sketch probabilities bracketing each target probability."""
+    m = SKETCH_MARGIN
+    return sorted({min(1.0, max(0.0, p + d)) for p in sketch_probs.values() for d in (-m, m)})
+
+
 def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
-                     sketch_probs: dict, bounds: dict, limit: int = BRACKET_LIMIT) -> dict:
+                     sketch_probs: dict, bounds: dict, limit: int = BRACKET_LIMIT,
+                     approx: dict | None = None, sizes: dict | None = None) -> dict:
     """Exact values at 0-based ranks.
 
     ``targets`` maps (key, tid) to a list of ranks that share one bracket;
     ``sketch_probs`` maps tid to the probability the ranks sit near;
-    ``bounds`` maps key to (min, max). Returns {(key, rank): value}.
+    ``bounds`` maps key to (min, max). ``approx`` (key to {p: value}) may carry
+    sketch values already computed for ``sketch_probabilities(sketch_probs)``,
+    and ``sizes`` (key to row count) lets small brackets come back with the
+    verification counts. Returns {(key, rank): value}.
     """
     spark = long.sparkSession
     keys = list(keys)
@@ -71,12 +85,15 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
         return {}
 
     # 1. bracket from a sketch
-    margin = 3.0 / SKETCH_ACCURACY
-    probs = sorted({min(1.0, max(0.0, p + d)) for p in sketch_probs.values() for d in (-margin, margin)})
-    sketch = (long.groupBy(*keys)
-              .agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("q"))
-              .collect())
-    approx = {_key_tuple(r, keys): dict(zip(probs, r["q"])) for r in sketch}
+    margin = SKETCH_MARGIN
+    if approx is None:
+        probs = sketch_probabilities(sketch_probs)
+        sketch = (long.groupBy(*keys)
+                  .agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("q"))
+                  .collect())
+        approx = {_key_tuple(r, keys): dict(zip(probs, r["q"])) for r in sketch}
+    collect_first = sizes is not None and all(
+        sizes.get(key, 0) * 3 * margin + 16 <= COLLECT_LIMIT for key, _ in targets)
     brackets = {}
     for (key, tid) in targets:
         p = sketch_probs[tid]
@@ -84,14 +101,24 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
         brackets[(key, tid)] = (qs[min(1.0, max(0.0, p - margin))], qs[min(1.0, max(0.0, p + margin))])
 
     below = {}
-    for _ in range(64):
+    for attempt in range(64):
         frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
         joined = long.join(frame, on=keys)
-        counts = (joined.groupBy(*keys, "tid")
-                  .agg(F.sum(F.when(F.col("x") < F.col("lo"), 1).otherwise(0)).alias("below"),
-                       F.sum(F.when(F.col("x").between(F.col("lo"), F.col("hi")), 1).otherwise(0)).alias("inside"))
-                  .collect())
+        inside_x = F.col("x").between(F.col("lo"), F.col("hi"))
+        aggs = [F.sum(F.when(F.col("x") < F.col("lo"), 1).otherwise(0)).alias("below"),
+                F.sum(F.when(inside_x, 1).otherwise(0)).alias("inside")]
+        with_values = collect_first and attempt == 0
+        if with_values:
+            aggs.append(F.sort_array(F.collect_list(F.when(inside_x, F.col("x")))).alias("vals"))
+        counts = joined.groupBy(*keys, "tid").agg(*aggs).collect()
         stats = {(_key_tuple(r, keys), r["tid"]): (r["below"], r["inside"]) for r in counts}
+        if with_values:
+            values = {(_key_tuple(r, keys), r["tid"]): r["vals"] for r in counts}
+            ok = all(t in stats and all(stats[t][0] <= rk < stats[t][0] + stats[t][1] for rk in ranks)
+                     for t, ranks in targets.items())
+            if ok:
+                return {(key, rk): values[(key, tid)][rk - stats[(key, tid)][0]]
+                        for (key, tid), ranks in targets.items() for rk in ranks}
         refine = {}
         for target, ranks in targets.items():
             b, inside = stats.get(target, (0, 0))
@@ -168,20 +195,23 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Iterable[float],
     probs = list(probs)
     keys = [*by, "column_name"]
     long = long_values(df, cols, by)
-    meta = long.groupBy(*keys).agg(F.count("x").alias("n"), F.min("x").alias("lo"),
-                                   F.max("x").alias("hi")).collect()
-    out = {}
-    targets, bounds = {}, {}
     sketch_probs = {i: p for i, p in enumerate(probs)}
+    sk = sketch_probabilities(sketch_probs)
+    meta = long.groupBy(*keys).agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                   F.percentile_approx("x", sk, SKETCH_ACCURACY).alias("q")).collect()
+    out = {}
+    targets, bounds, approx, sizes = {}, {}, {}, {}
     for r in meta:
         key = _key_tuple(r, keys)
         n = r["n"]
         out[key] = {"n": n}
         bounds[key] = (r["lo"], r["hi"])
+        approx[key] = dict(zip(sk, r["q"]))
+        sizes[key] = n
         for tid, p in sketch_probs.items():
             pos = p * (n - 1)
             targets[(key, tid)] = sorted({math.floor(pos), math.ceil(pos)})
-    values = order_statistics(long, keys, targets, sketch_probs, bounds, limit)
+    values = order_statistics(long, keys, targets, sketch_probs, bounds, limit, approx=approx, sizes=sizes)
     for (key, tid), _ in targets.items():
         n = out[key]["n"]
         p = sketch_probs[tid]
