@@ -177,14 +177,18 @@ class CleanBuild:
     quarantine: DataFrame = None
 
 
-def clean_pipeline(raw: DataFrame, bounds_fn=trim_bounds_exact, persist=None) -> CleanBuild:
+def clean_pipeline(raw: DataFrame, bounds_fn=trim_bounds_exact, persist=None, materialize=None) -> CleanBuild:
     """Raw applicants to the validated clean table plus its quarantine.
 
     With a storage level, the de-duplicated and the clean tables are persisted
     so the statistics passes and later readers do not repeat the shuffle.
+    ``materialize`` (such as a reliable checkpoint) is applied to both first,
+    which also keeps the plans of everything built on them small.
     """
     raw = raw.select(*RAW_COLUMNS)
     deduped = dedup_first(raw)
+    if materialize is not None:
+        deduped = materialize(deduped)
     if persist is not None:
         deduped = deduped.persist(persist)
     nonan = denan(deduped)
@@ -195,6 +199,8 @@ def clean_pipeline(raw: DataFrame, bounds_fn=trim_bounds_exact, persist=None) ->
     checked = standardized.withColumn("broken_rules", broken_rules())
     clean = add_affordability(checked.filter(F.size("broken_rules") == 0)).select(*CLEAN_COLUMNS)
     quarantine = checked.filter(F.size("broken_rules") > 0)
+    if materialize is not None:
+        clean = materialize(clean)
     if persist is not None:
         clean = clean.persist(persist)
     return CleanBuild(raw, deduped, medians, filled, trims, trimmed, standardized, clean, quarantine)

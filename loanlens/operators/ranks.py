@@ -14,16 +14,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_BUCKETS = 64
+MIN_BUCKETS = 64
+MAX_BUCKETS = 100_000
+ROWS_PER_BUCKET = 1_000_000
 
 
 def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                keys: Sequence[str] = (), buckets: int = RANGE_BUCKETS) -> DataFrame:
+                keys: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """For each row of ``df`` (distinct in keys + order_col), add ``<v>_below``:
-    the sum of ``v`` over rows of the same keys with a smaller ``order_col``."""
+    the sum of ``v`` over rows of the same keys with a smaller ``order_col``.
+
+    The number of range buckets follows the row count (about a million rows
+    per bucket window), unless given.
+    """
     keys = list(keys)
+    if buckets is None:
+        n = df.count()
+        buckets = int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET))))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(order_col, probs, 1000).alias("q")).first()["q"] or []
+    accuracy = max(1000, 10 * buckets)
+    cuts = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()["q"] or []
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     if len(splits) < 3:
         bucketed = df.withColumn("_bucket", F.lit(0.0))

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.cleaning import CleanBuild, clean_pipeline
+from loanlens.session import ensure_checkpoint_dir
 from loanlens.sources.tables import read_applicants
 
 _LOCK = threading.Lock()
@@ -23,16 +24,19 @@ def _memo_key(spark: SparkSession, base: str) -> tuple:
 def clean_build(spark: SparkSession, base: str) -> CleanBuild:
     """The cleaning run over ``<base>/applicants.parquet``, cached for the session.
 
-    The de-duplicated table and the clean table are persisted (memory, then
-    disk), so the statistics passes and every report reuse them instead of
-    repeating the shuffle; lost blocks are recomputed from the Parquet input.
+    The de-duplicated table and the clean table are written once as reliable
+    checkpoints in the shared folder (so a lost executor costs a re-read, not
+    a recomputation, and every later plan starts from a small scan), then
+    persisted for the session.
     """
     key = _memo_key(spark, base)
     with _LOCK:
         build = _BUILDS.get(key)
         if build is None:
             raw = read_applicants(spark, base)
-            build = clean_pipeline(raw, persist=StorageLevel.MEMORY_AND_DISK)
+            ensure_checkpoint_dir(spark)
+            build = clean_pipeline(raw, persist=StorageLevel.MEMORY_AND_DISK,
+                                   materialize=lambda df: df.checkpoint(eager=True))
             _BUILDS[key] = build
         return build
 

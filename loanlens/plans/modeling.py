@@ -222,7 +222,18 @@ def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_name string, metric string, value double")
 
 
+_CV: dict = {}
+
+
 def _cv(spark: SparkSession, base: str, k: int = FOLDS) -> list[float]:
+    """Fold AUCs of the boosted model, computed once per session and input."""
+    key = (spark.sparkContext.applicationId, _model_root(spark, base), k)
+    if key not in _CV:
+        _CV[key] = _cv_fit(spark, base, k)
+    return _CV[key]
+
+
+def _cv_fit(spark: SparkSession, base: str, k: int) -> list[float]:
     ft = feature_table(spark, base).filter(complete(FEATURES))
     folds = fold_table(ft, k)
     data = ft.join(folds.select("row_id", "fold"), "row_id").persist()

@@ -171,3 +171,19 @@ def test_stream_equals_batch(spark, small_dir):
     diff = batch.exceptAll(streamed).count() + streamed.exceptAll(batch).count()
     assert diff == 0
     assert streamed.groupBy(*key).count().filter(F.col("count") > 1).count() == 0
+
+
+def test_stored_versions_commit_and_reuse(spark, small_dir):
+    from loanlens.plans import storage
+    from loanlens.sources import store
+
+    first = storage.load_or_build_clean_table(spark, small_dir)
+    root = storage._root(spark, small_dir, "clean_store")
+    committed = store.latest_manifest_version(spark, root)
+    # a newer run that stopped before its manifest: written here to stand for a crashed job
+    partial = store.new_version(root)
+    first.limit(5).write.parquet(partial + "/clean_applicants")
+    again = storage.load_or_build_clean_table(spark, small_dir)
+    assert store.latest_manifest_version(spark, root) == committed
+    assert again.count() == first.count() == clean_table(spark, small_dir).count()
+    assert again.exceptAll(clean_table(spark, small_dir)).count() == 0
