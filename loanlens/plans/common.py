@@ -1,5 +1,5 @@
 """Shared inputs of the query jobs: the clean table, built once per session and
-input folder, and the reference SQL that states the same table for DuckDB."""
+input folder, and the DuckDB statement of the same table used to test it."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Row-set comparison with a float tolerance, used by the SQL reference tests."""
+"""Row-set comparison with a float tolerance, used by the DuckDB statement tests."""
 
 import datetime
 import math

@@ -1,4 +1,4 @@
-"""Every query that has a reference statement (``<NAME>_SQL`` beside it) must
+"""Every query that has a DuckDB statement (``<NAME>_SQL`` beside it) must
 return the same rows as DuckDB running that statement over the same tables."""
 
 import importlib
@@ -27,7 +27,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("query,sql", _pairs())
-def test_matches_reference_sql(spark, duck, sf_dir, query, sql):
+def test_matches_duckdb_statement(spark, duck, sf_dir, query, sql):
     got = query(spark, sf_dir)
     want = duck.execute(sql)
     want_cols = [d[0] for d in want.description]

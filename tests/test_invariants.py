@@ -1,4 +1,4 @@
-"""Checks for queries without a reference statement: exact round trips,
+"""Checks for queries without a DuckDB statement: exact round trips,
 brute-force comparisons and invariants."""
 
 import csv
