@@ -28,12 +28,17 @@ def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
     per bucket window), unless given.
     """
     keys = list(keys)
-    if buckets is None:
-        n = df.count()
-        buckets = int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET))))
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(1000, 10 * buckets)
-    cuts = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()["q"] or []
+
+    def cut_points(b):
+        probs = [i / b for i in range(1, b)]
+        r = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(order_col, probs, max(1000, 10 * b)).alias("q")).first()
+        return r["n"], r["q"] or []
+
+    n, cuts = cut_points(buckets or MIN_BUCKETS)
+    wanted = int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET))))
+    if buckets is None and wanted > MIN_BUCKETS:
+        _, cuts = cut_points(wanted)
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     if len(splits) < 3:
         bucketed = df.withColumn("_bucket", F.lit(0.0))

@@ -104,20 +104,18 @@ def levene_by_tier(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------- rank tests
 
-def _tie_term(ranks: DataFrame) -> tuple[int, float]:
-    r = ranks.agg(F.sum("t").alias("n"),
-                  F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t").cast("double")).alias("ties")).first()
-    return int(r["n"] or 0), float(r["ties"] or 0.0)
-
-
 def rank_sums(df: DataFrame, col: str, by: str) -> tuple[dict, int, float]:
     """Per group: rows and sum of mid-ranks of ``col`` over all rows; plus N and the tie term."""
     data = df.filter(F.col(col).isNotNull())
     ranks = value_ranks(data, col)
     counts = data.groupBy(by, F.col(col).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("c"))
+    t = F.col("t").cast("double")
+    # each value's tie term (t^3 - t), shared out over its groups by their counts
     sums = (counts.join(ranks, "value").groupBy(by)
-            .agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("midrank")).alias("R")).collect())
-    n, ties = _tie_term(ranks)
+            .agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("midrank")).alias("R"),
+                 F.sum((F.pow(t, 3) - t) * F.col("c") / t).alias("ties")).collect())
+    n = sum(int(r["n"]) for r in sums)
+    ties = sum(float(r["ties"]) for r in sums)
     return {r[by]: (int(r["n"]), float(r["R"])) for r in sums}, n, ties
 
 

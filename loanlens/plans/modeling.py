@@ -30,7 +30,7 @@ from loanlens.plans.applications import (encode_status, features_from_form, late
                                          status_encoding)
 from loanlens.plans.common import clean_table, with_clean
 from loanlens.plans.profiling import RISK6, zscore_columns
-from loanlens.session import work_path
+from loanlens.session import ensure_checkpoint_dir, work_path
 from loanlens.sources import store
 from loanlens.sources.tables import table_path
 
@@ -44,7 +44,7 @@ SEED = 42
 # Offline boosted-tree settings.
 BOOST = {"rounds": 200, "rate": 0.05, "depth": 5}
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _MODELS: dict = {}
 
 
@@ -116,10 +116,21 @@ def training_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
     return train, test
 
 
+_BALANCED: dict = {}
+
+
 def balanced_training(spark: SparkSession, base: str) -> DataFrame:
-    train, _ = training_rows(spark, base)
-    train = train.filter(complete(FEATURES)).persist()
-    return smote(train, FEATURES, INT_FEATURES, seed=SEED)
+    """SMOTE-balanced training rows, built once per session and input and
+    checkpointed to the shared folder (the fits read it hundreds of times)."""
+    key = (spark.sparkContext.applicationId, _model_root(spark, base))
+    with _LOCK:
+        if key not in _BALANCED:
+            train, _ = training_rows(spark, base)
+            train = train.filter(complete(FEATURES)).persist()
+            ensure_checkpoint_dir(spark)
+            _BALANCED[key] = smote(train, FEATURES, INT_FEATURES, seed=SEED).checkpoint(eager=True)
+            train.unpersist()
+        return _BALANCED[key]
 
 
 def smote_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -144,10 +155,9 @@ def risk_model(spark: SparkSession, base: str) -> BoostedTierModel:
         root = key[1]
         version = store.latest_committed(spark, root, marker=posixpath.join("meta", "_SUCCESS"))
         if version is None:
-            balanced = balanced_training(spark, base).persist()
+            balanced = balanced_training(spark, base)
             vocab = status_encoding(clean_table(spark, base))
             model = fit_boosted(balanced, FEATURES, vocab, seed=SEED, **BOOST)
-            balanced.unpersist()
             version = store.new_version(root)
             model.save(spark, version)
         model = BoostedTierModel.load(spark, version)
@@ -194,7 +204,7 @@ def _evaluation_rows(scored: DataFrame) -> dict:
 def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression, random forest and boosted trees, fitted on the
     balanced training rows and compared on the same test rows."""
-    balanced = balanced_training(spark, base).persist()
+    balanced = balanced_training(spark, base)
     _, test = training_rows(spark, base)
     test = test.filter(complete(FEATURES)).persist()
     zs = [f"z_{c}" for c in FEATURES]
@@ -216,7 +226,6 @@ def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=3) as pool:
         for name, scored in pool.map(lambda f: f(), (logistic, forest, boosted)):
             results[name] = _evaluation_rows(scored)
-    balanced.unpersist()
     test.unpersist()
     rows = [(m, k, None if v is None else float(v)) for m, vals in results.items() for k, v in vals.items()]
     return spark.createDataFrame(rows, "model_name string, metric string, value double")
