@@ -84,10 +84,17 @@ def applicant_features(spark: SparkSession, base: str) -> DataFrame:
     return application_features(spark, base).select("application_id", *FEATURES)
 
 
+# Among rows of one request with the same received_at, ``latest_per_id`` keeps
+# the largest by the remaining columns in table order, non-null first; the
+# DuckDB statements use the same order so the choice is the same.
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in APPLICATION_COLUMNS if c not in ("application_id",
+                                                                                     "received_at"))
+
+
 def _duck_latest() -> str:
-    return """latest AS (
+    return f"""latest AS (
   SELECT * FROM applications
-  QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC, {_TIE_ORDER}) = 1)"""
 
 
 def _duck_features() -> str:
@@ -246,8 +253,8 @@ def upsert_latest_applications(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(APPLICATION_SCHEMA).parquet(final)
 
 
-UPSERT_LATEST_APPLICATIONS_SQL = """
+UPSERT_LATEST_APPLICATIONS_SQL = f"""
 SELECT application_id, customer_id, submitted_at, received_at, age, income, loan_amount, loan_tenure,
        credit_score, credit_utilization, repayment_history, num_defaults, employment_status
 FROM applications
-QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC, {_TIE_ORDER}) = 1"""

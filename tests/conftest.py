@@ -35,10 +35,16 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request):
+    """The regular copy and the odd copy (nulls, repeated rows, repeated keys)."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck(table_dir):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_dir}/{t}.parquet')")
     yield con
     con.close()

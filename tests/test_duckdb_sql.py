@@ -27,8 +27,8 @@ def _pairs():
 
 
 @pytest.mark.parametrize("query,sql", _pairs())
-def test_matches_duckdb_statement(spark, duck, sf_dir, query, sql):
-    got = query(spark, sf_dir)
+def test_matches_duckdb_statement(spark, duck, table_dir, query, sql):
+    got = query(spark, table_dir)
     want = duck.execute(sql)
     want_cols = [d[0] for d in want.description]
     rows = want.fetchall()
