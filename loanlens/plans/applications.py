@@ -258,3 +258,68 @@ SELECT application_id, customer_id, submitted_at, received_at, age, income, loan
        credit_score, credit_utilization, repayment_history, num_defaults, employment_status
 FROM applications
 QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC, {_TIE_ORDER}) = 1"""
+
+
+# ------------------------------------------------------------ monitoring
+
+def arrival_latency_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of submission: requests, distinct request ids, re-deliveries
+    and corrections, and how late requests arrive (over 1 hour, over 3 days,
+    the largest delay in hours). It tells how late the assessment stream must
+    still accept a request."""
+    apps = read_applications(spark, base)
+    delay_h = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / 3.6e9
+    per_id = apps.groupBy("application_id").agg(
+        F.min("submitted_at").alias("first_submitted"), F.count(F.lit(1)).alias("n"),
+        F.countDistinct("loan_amount", "loan_tenure").alias("versions"))
+    month = F.date_format("submitted_at", "yyyy-MM")
+    rows = apps.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        X.count_if(delay_h > 1).alias("over_1h"),
+        X.count_if(delay_h > 72).alias("over_3d"),
+        F.max(delay_h).alias("max_delay_hours"))
+    ids = per_id.groupBy(F.date_format("first_submitted", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.sum(F.col("n") - 1).cast("long").alias("repeat_rows"),
+        X.count_if(F.col("versions") > 1).alias("corrected_ids"))
+    return rows.join(ids, "month", "left").select(
+        "month", "requests", "distinct_ids", "repeat_rows", "corrected_ids", "over_1h", "over_3d",
+        "max_delay_hours")
+
+
+ARRIVAL_LATENCY_BY_MONTH_SQL = """
+WITH a AS (SELECT *, (epoch_us(received_at) - epoch_us(submitted_at)) / 3.6e9 AS delay_h FROM applications),
+rows AS (
+  SELECT strftime(submitted_at, '%Y-%m') AS month, count(*)::BIGINT AS requests,
+         count(*) FILTER (WHERE delay_h > 1)::BIGINT AS over_1h,
+         count(*) FILTER (WHERE delay_h > 72)::BIGINT AS over_3d, max(delay_h) AS max_delay_hours
+  FROM a GROUP BY 1),
+per_id AS (
+  SELECT application_id, min(submitted_at) AS first_submitted, count(*) AS n,
+         count(DISTINCT (loan_amount, loan_tenure)) AS versions
+  FROM applications GROUP BY application_id),
+ids AS (
+  SELECT strftime(first_submitted, '%Y-%m') AS month, count(*)::BIGINT AS distinct_ids,
+         sum(n - 1)::BIGINT AS repeat_rows, count(*) FILTER (WHERE versions > 1)::BIGINT AS corrected_ids
+  FROM per_id GROUP BY 1)
+SELECT month, requests, distinct_ids, repeat_rows, corrected_ids, over_1h, over_3d, max_delay_hours
+FROM rows LEFT JOIN ids USING (month)"""
+
+
+def request_concentration(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k customers sending the most requests, with their share of all
+    requests and distinct request ids: the hot keys every per-customer step
+    must absorb. A top-k report; counts come from a partial aggregation."""
+    apps = read_applications(spark, base)
+    counts = apps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("requests"),
+                                             F.countDistinct("application_id").alias("distinct_ids"))
+    total = apps.count()
+    return (counts.orderBy(F.desc("requests"), F.asc("customer_id")).limit(k)
+            .select("customer_id", "requests", "distinct_ids",
+                    (F.col("requests") / F.lit(float(total))).alias("share")))
+
+
+REQUEST_CONCENTRATION_SQL = """
+SELECT customer_id, count(*)::BIGINT AS requests, count(DISTINCT application_id)::BIGINT AS distinct_ids,
+       count(*) / (SELECT count(*) FROM applications) AS share
+FROM applications GROUP BY customer_id ORDER BY requests DESC, customer_id ASC LIMIT 20"""

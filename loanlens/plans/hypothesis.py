@@ -364,11 +364,16 @@ def _residual_moments(df: DataFrame, y: str, xs, fit: dict) -> dict:
     c4 = mom["m4"] - 4 * m * mom["m3"] + 6 * m * m * mom["m2"] - 3 * m ** 4
     skew = c3 / c2 ** 1.5 if c2 > 0 else None
     kurt = c4 / c2 ** 2 if c2 > 0 else None
-    cuts = data.agg(F.percentile_approx("row_id", [i / 64 for i in range(1, 64)], 1000).alias("q")).first()["q"]
+    # row_id range buckets of about a million rows each; differences inside a
+    # bucket come from a window, those across bucket edges from a small table
     from pyspark.ml.feature import Bucketizer
+    nb = int(min(100_000, max(64, -(-n // 1_000_000))))
+    cuts = data.agg(F.percentile_approx("row_id", [i / nb for i in range(1, nb)], max(1000, 10 * nb))
+                    .alias("q")).first()["q"] or []
     splits = [-math.inf] + sorted({float(c) for c in cuts}) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="rid", outputCol="bk").transform(
-        data.withColumn("rid", F.col("row_id").cast("double")))
+    rid = data.withColumn("rid", F.col("row_id").cast("double"))
+    bucketed = (Bucketizer(splits=splits, inputCol="rid", outputCol="bk").transform(rid) if len(splits) > 2
+                else rid.withColumn("bk", F.lit(0.0)))
     w = Window.partitionBy("bk").orderBy("row_id")
     inner = bucketed.withColumn("d", F.col("e") - F.lag("e").over(w)).agg(F.sum(F.pow("d", 2))).first()[0] or 0.0
     edges = (bucketed.groupBy("bk").agg(F.min_by("e", "row_id").alias("first"), F.max_by("e", "row_id").alias("last"))

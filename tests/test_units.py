@@ -182,3 +182,18 @@ def test_shapiro_wilk_on_normal_and_skewed():
     w2, p2 = H.shapiro_wilk(rng.exponential(size=200))
     assert w2 < 0.95 and p2 < 1e-6
     assert H.shapiro_wilk([1.0, 1.0, 1.0]) == (None, None)
+
+
+def test_ols_summary_matches_numpy(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, float(i % 7), float(rng.normal())) for i in range(3000)]
+    df = spark.createDataFrame(rows, "row_id long, x double, e double").selectExpr("row_id", "x", "2 * x + e AS y")
+    out = {(a, b): v for a, b, v in H.ols_summary_of(df, "y", ["x"])}
+    X_ = np.array([[1.0, r[1]] for r in rows])
+    y = np.array([2 * r[1] + r[2] for r in rows])
+    beta = np.linalg.lstsq(X_, y, rcond=None)[0]
+    res = y - X_ @ beta
+    assert out[("coef", "x")] == pytest.approx(beta[1], rel=1e-9)
+    assert out[("coef", "const")] == pytest.approx(beta[0], rel=1e-9)
+    assert out[("residuals", "durbin_watson")] == pytest.approx((np.diff(res) ** 2).sum() / (res ** 2).sum(), rel=1e-9)
+    assert out[("fit", "r_squared")] == pytest.approx(1 - (res ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-9)
