@@ -187,3 +187,25 @@ def test_stored_versions_commit_and_reuse(spark, small_dir):
     assert store.latest_manifest_version(spark, root) == committed
     assert again.count() == first.count() == clean_table(spark, small_dir).count()
     assert again.exceptAll(clean_table(spark, small_dir)).count() == 0
+
+
+def test_stream_restart_with_out_of_order_files(spark, small_dir):
+    ft = modeling.feature_table(spark, small_dir)
+    vocab = sorted(r[0] for r in clean_table(spark, small_dir).select("employment_status").distinct().collect())
+    model = fit_boosted(ft, modeling.FEATURES, vocab, rounds=5, rate=0.3, depth=3)
+    apps = read_applications(spark, small_dir)
+    batch = modeling.assess(model, latest_applications(spark, small_dir)).select(*modeling.ASSESSMENT_COLUMNS)
+    # the stored requests re-cut into four arrival files by received_at quartile, delivered newest first
+    us = F.unix_micros("received_at")
+    qs = apps.select(us.alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.0)
+    parts = [us < qs[0], (us >= qs[0]) & (us < qs[1]), (us >= qs[1]) & (us < qs[2]), us >= qs[2]]
+    home = tempfile.mkdtemp(prefix="stream-")
+    src, table, ckpt = (os.path.join(home, x) for x in ("in", "t", "c"))
+    os.makedirs(src)
+    for idx in ([3, 2], [1, 0]):
+        for i in idx:
+            apps.filter(parts[i]).coalesce(1).write.mode("append").parquet(src)
+        q = assess_stream.start_assessment_stream(spark, src, model, table, ckpt)
+        q.awaitTermination()
+    streamed = assess_stream.read_assessments(spark, table)
+    assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
