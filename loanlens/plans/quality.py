@@ -283,6 +283,30 @@ def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, value bigint")
 
 
+def _audit_sql() -> str:
+    doubles = set(C.DOUBLE_COLUMNS)
+    raw_nulls = " + ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c in doubles else "") + ")"
+        for c in C.RAW_COLUMNS)
+    clean_nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in C.CLEAN_COLUMNS)
+    return f"""WITH {CLEAN_CTES},
+raw AS (SELECT count(*) AS n, {raw_nulls} AS nulls FROM applicants),
+cl AS (SELECT count(*) AS n, {clean_nulls} AS nulls FROM clean)
+SELECT metric, value::BIGINT AS value FROM (
+  SELECT 'raw_rows' AS metric, (SELECT n FROM raw) AS value
+  UNION ALL SELECT 'raw_columns', {len(C.RAW_COLUMNS)}
+  UNION ALL SELECT 'raw_null_cells', (SELECT nulls FROM raw)
+  UNION ALL SELECT 'duplicates_removed', (SELECT n FROM raw) - (SELECT count(*) FROM dedup)
+  UNION ALL SELECT 'outliers_removed', (SELECT count(*) FROM dedup) - (SELECT count(*) FROM trimmed)
+  UNION ALL SELECT 'invalid_rows', (SELECT count(*) FROM trimmed) - (SELECT n FROM cl)
+  UNION ALL SELECT 'clean_rows', (SELECT n FROM cl)
+  UNION ALL SELECT 'clean_columns', {len(C.CLEAN_COLUMNS)}
+  UNION ALL SELECT 'clean_null_cells', (SELECT nulls FROM cl))"""
+
+
+CLEANING_AUDIT_SQL = _audit_sql()
+
+
 def approx_trim_bounds(spark: SparkSession, base: str, rank_error: float = 0.001) -> DataFrame:
     """Opt-in sketch bounds for the income-then-loan trim on very large tables:
     each bound is an actual value within ``rank_error * rows_in`` ranks of the
