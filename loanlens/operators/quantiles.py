@@ -46,6 +46,17 @@ def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> D
     return out.filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Inner join on ``keys`` treating null keys as equal (a null group is a
+    group too), plus plain equality on ``extra`` columns."""
+    renamed = right
+    for k in [*keys, *extra]:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    cond += [left[k] == renamed[f"_r_{k}"] for k in extra]
+    return left.join(renamed, on=cond).drop(*[f"_r_{k}" for k in [*keys, *extra]])
+
+
 def _key_tuple(row, keys):
     return tuple(row[k] for k in keys)
 
@@ -103,7 +114,7 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
     below = {}
     for attempt in range(64):
         frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
-        joined = long.join(frame, on=keys)
+        joined = join_on_keys(long, frame, keys)
         inside_x = F.col("x").between(F.col("lo"), F.col("hi"))
         aggs = [F.sum(F.when(F.col("x") < F.col("lo"), 1).otherwise(0)).alias("below"),
                 F.sum(F.when(inside_x, 1).otherwise(0)).alias("inside")]
@@ -137,7 +148,7 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
         sub = {t: brackets[t] for t in refine}
         frame = F.broadcast(_brackets_frame(spark, keys, key_types, sub))
         width = (F.col("hi") - F.col("lo")) / F.lit(float(HISTOGRAM_BINS))
-        binned = (long.join(frame, on=keys)
+        binned = (join_on_keys(long, frame, keys)
                   .filter(F.col("x").between(F.col("lo"), F.col("hi")))
                   .withColumn("bin", F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width),
                                                              F.lit(HISTOGRAM_BINS - 1))).otherwise(0))
@@ -172,7 +183,7 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
     # 4. exact pick inside each (now bounded) bracket
     frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
     w = Window.partitionBy(*keys, "tid").orderBy("x")
-    picked = (long.join(frame, on=keys)
+    picked = (join_on_keys(long, frame, keys)
               .filter(F.col("x").between(F.col("lo"), F.col("hi")))
               .withColumn("rn", F.row_number().over(w) - 1))
     rank_rows = [tuple(key) + (tid, int(rk - below[(key, tid)]), int(rk))
@@ -181,7 +192,7 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
         T.StructField("tid", T.IntegerType()), T.StructField("rn", T.IntegerType()),
         T.StructField("rank", T.LongType())])
     wanted = F.broadcast(spark.createDataFrame(rank_rows, rank_schema))
-    result = picked.join(wanted, on=[*keys, "tid", "rn"]).select(*keys, "tid", "rank", "x").collect()
+    result = join_on_keys(picked, wanted, keys, ["tid", "rn"]).select(*keys, "tid", "rank", "x").collect()
     return {(_key_tuple(r, keys), r["rank"]): r["x"] for r in result}
 
 

@@ -197,3 +197,14 @@ def test_ols_summary_matches_numpy(spark):
     assert out[("coef", "const")] == pytest.approx(beta[0], rel=1e-9)
     assert out[("residuals", "durbin_watson")] == pytest.approx((np.diff(res) ** 2).sum() / (res ** 2).sum(), rel=1e-9)
     assert out[("fit", "r_squared")] == pytest.approx(1 - (res ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-9)
+
+
+def test_quantiles_and_samples_with_a_null_group(spark):
+    rows = [(None if i % 4 == 0 else "g", float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    from loanlens.operators.quantiles import exact_quantiles
+    res = exact_quantiles(df, ["x"], [0.5], by=["g"])
+    nulls = [float(i) for i in range(400) if i % 4 == 0]
+    assert res[(None, "x")][0.5] == pytest.approx(float(np.median(nulls)))
+    picked = take_per_group(df.withColumn("row_id", F.col("x").cast("long")), ["g"], {(None,): 10, ("g",): 10})
+    assert picked.groupBy("g").count().count() == 2 and picked.count() == 20
