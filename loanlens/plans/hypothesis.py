@@ -474,6 +474,15 @@ def ols_summary(spark: SparkSession, base: str, y: str = "risk_score_numeric",
 
 # --------------------------------------------------------------- normality
 
+def ship_by_value() -> None:
+    """Send this package's code to Python workers inside the task, so grouped
+    pandas steps work even where the package is not installed on executors."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules["loanlens"])
+
+
 def _royston_coefficients(n: int) -> np.ndarray:
     """Shapiro-Wilk weights by Royston's (1995) approximation."""
     m = np.array([normal_ppf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
@@ -541,6 +550,8 @@ def shapiro_wilk_screen(spark: SparkSession, base: str, sample: int = 200, seed:
     groups = [(r["segment"], r["column_name"]) for r in long.select("segment", "column_name").distinct().collect()]
     picked = take_per_group(long, ["segment", "column_name"], {g: sample for g in groups}, seed=seed)
 
+    ship_by_value()
+
     def finish(pdf):
         import pandas as pd
         w, p = shapiro_wilk(pdf["x"].to_numpy())
