@@ -243,9 +243,9 @@ def _cv(spark: SparkSession, base: str, k: int = FOLDS) -> list[float]:
 
 
 def _cv_fit(spark: SparkSession, base: str, k: int) -> list[float]:
-    ft = feature_table(spark, base).filter(complete(FEATURES))
-    folds = fold_table(ft, k)
-    data = ft.join(folds.select("row_id", "fold"), "row_id").persist()
+    ft = feature_table(spark, base)
+    folds = fold_table(ft, k)          # folds over every clean row; rows with a null feature sit out the fits
+    data = ft.filter(complete(FEATURES)).join(folds.select("row_id", "fold"), "row_id").persist()
     vocab = status_encoding(clean_table(spark, base))
 
     def one(f):
