@@ -69,3 +69,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = work_path(spark, "checkpoints")
     sc.setCheckpointDir(path)
     return path
+
+
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized to the input volume for a cluster run.
+
+    The initial shuffle partition count gives about ``target_partition_bytes``
+    per task for a full-table shuffle (adaptive execution then coalesces small
+    ones and splits skewed ones); scans are cut at the same size.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        **{k: v for k, v in DEFAULT_CONF.items() if k != "spark.ui.showConsoleProgress"},
+    }
