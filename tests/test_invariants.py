@@ -209,3 +209,18 @@ def test_stream_restart_with_out_of_order_files(spark, small_dir):
         q.awaitTermination()
     streamed = assess_stream.read_assessments(spark, table)
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_smote_with_a_large_group_of_copies(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, 0, float(rng.normal(50000, 9000)), float(rng.uniform(5000, 150000))) for i in range(400)]
+    # a minority class where a third of the rows are copies of one vector, made up for the test
+    rows += [(1000 + i, 1, 42000.0, 77000.0) for i in range(60)]
+    rows += [(2000 + i, 1, float(rng.normal(50000, 9000)), float(rng.uniform(5000, 150000))) for i in range(120)]
+    df = spark.createDataFrame(rows, "row_id long, label int, income double, loan_amount double")
+    out = R.smote(df, ["income", "loan_amount"], [], seed=3).toPandas()
+    assert out.groupby("label").size().to_dict() == {0: 400, 1: 400}
+    synth = out[out.synthetic]
+    from_copies = synth[synth.source_row_id.between(1000, 1059)]
+    assert len(from_copies) > 0
+    assert ((from_copies.income == 42000.0) & (from_copies.loan_amount == 77000.0)).all()
