@@ -31,6 +31,7 @@ def test_stratified_split_quotas(spark, small_dir):
 
 def test_smote_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
+    # applicant-like rows made up for the test: three classes of random incomes, loans, scores
     rows = []
     for i in range(900):
         label = 0 if i < 600 else (1 if i < 800 else 2)

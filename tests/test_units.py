@@ -103,6 +103,7 @@ def test_take_per_group_is_repeatable(spark):
 
 
 def test_policy_known_answers(spark):
+    # score, utilization, defaults, DTI and p_high made up for the test, on both sides of each limit
     rows = [(700, 0.39, 0, 0.99, 0.14), (700, 0.39, 0, 0.99, 0.15), (700, 0.39, 0, 0.99, 0.50),
             (None, 0.1, 0, 0.5, 0.01), (800, float("nan"), 0, 0.5, 0.01)]
     df = spark.createDataFrame(rows, "s int, u double, d int, r double, p double")
@@ -124,6 +125,7 @@ def test_flags_all_warnings_at_the_edges(spark):
 
 
 def test_form_defaults_features(spark):
+    # the application form's default inputs, not a real applicant
     df = spark.createDataFrame([(60000.0, 30000.0, 36, 680, 0.28, 20, 0, "Employed")],
                                "income double, loan_amount double, loan_tenure int, credit_score int, "
                                "credit_utilization double, repayment_history int, num_defaults int, "
