@@ -339,11 +339,20 @@ def _kmeans_best(data: DataFrame, k: int, starts: int = 10, seed: int = SEED):
     return min(fits, key=lambda t: (t[0], t[1]))
 
 
-def kmeans_elbow(spark: SparkSession, base: str, ks=range(2, 9)) -> DataFrame:
-    """Within-cluster sum of squares for k = 2..8, best of ten starts each."""
+def kmeans_elbow(spark: SparkSession, base: str, ks=range(2, 9), starts: int = 10) -> DataFrame:
+    """Within-cluster sum of squares for k = 2..8, best of ten starts each.
+
+    All k-by-start fits are independent Spark jobs and share one pool."""
     data = _z_vectors(spark, base).persist()
-    rows = [(k, float(_kmeans_best(data, k)[0])) for k in ks]
+
+    def fit(job):
+        k, s = job
+        return k, KMeans(featuresCol="zv", k=k, seed=SEED + s, maxIter=300, tol=0.0).fit(data).summary.trainingCost
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        costs = list(pool.map(fit, [(k, s) for k in ks for s in range(starts)]))
     data.unpersist()
+    rows = [(k, float(min(c for kk, c in costs if kk == k))) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
