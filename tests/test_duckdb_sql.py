@@ -8,15 +8,15 @@ import pytest
 
 from compare import assert_same_rows
 
-PLAN_MODULES = ["quality", "reports", "evaluation", "applications", "profiling", "hypothesis",
-                "modeling", "storage"]
+PLAN_MODULES = ["plans.quality", "plans.reports", "plans.evaluation", "plans.applications", "plans.profiling",
+                "plans.hypothesis", "plans.modeling", "plans.storage", "streaming.volume_stream"]
 
 
 def _pairs():
     out = []
     for name in PLAN_MODULES:
         try:
-            mod = importlib.import_module(f"loanlens.plans.{name}")
+            mod = importlib.import_module(f"loanlens.{name}")
         except ModuleNotFoundError:
             continue
         for fname, fn in inspect.getmembers(mod, inspect.isfunction):

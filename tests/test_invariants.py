@@ -225,3 +225,19 @@ def test_smote_with_a_large_group_of_copies(spark):
     from_copies = synth[synth.source_row_id.between(1000, 1059)]
     assert len(from_copies) > 0
     assert ((from_copies.income == 42000.0) & (from_copies.loan_amount == 77000.0)).all()
+
+
+def test_volume_stream_equals_batch(spark, small_dir):
+    from loanlens.streaming import volume_stream as V
+    apps = read_applications(spark, small_dir)
+    home = tempfile.mkdtemp(prefix="volume-")
+    src, table, ckpt = (os.path.join(home, x) for x in ("in", "t", "c"))
+    us = F.unix_micros("received_at")
+    mid = apps.select(us.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    for part in (us < mid, us >= mid):          # in arrival order; submissions inside are up to 20 days late
+        apps.filter(part).coalesce(1).write.mode("append").parquet(src)
+        V.start_volume_stream(spark, src, table, ckpt).awaitTermination()
+    from loanlens.sources import store
+    streamed = spark.read.parquet(store.latest_committed(spark, table)).select(*V.COLUMNS)
+    batch = V.daily_counts(apps)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
