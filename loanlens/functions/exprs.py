@@ -104,3 +104,8 @@ def debt_to_income(loan="loan_amount", income="income", clip: bool = False) -> C
     if clip:
         dti = F.when(dti.isNull(), dti).otherwise(F.least(F.greatest(dti, F.lit(0.01)), F.lit(5.0)))
     return dti
+
+
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int"))

@@ -272,13 +272,13 @@ def arrival_latency_by_month(spark: SparkSession, base: str) -> DataFrame:
     per_id = apps.groupBy("application_id").agg(
         F.min("submitted_at").alias("first_submitted"), F.count(F.lit(1)).alias("n"),
         F.countDistinct("loan_amount", "loan_tenure").alias("versions"))
-    month = F.date_format("submitted_at", "yyyy-MM")
+    month = F.date_format(X.utc_day("submitted_at"), "yyyy-MM")
     rows = apps.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("requests"),
         X.count_if(delay_h > 1).alias("over_1h"),
         X.count_if(delay_h > 72).alias("over_3d"),
         F.max(delay_h).alias("max_delay_hours"))
-    ids = per_id.groupBy(F.date_format("first_submitted", "yyyy-MM").alias("month")).agg(
+    ids = per_id.groupBy(F.date_format(X.utc_day("first_submitted"), "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("distinct_ids"),
         F.sum(F.col("n") - 1).cast("long").alias("repeat_rows"),
         X.count_if(F.col("versions") > 1).alias("corrected_ids"))
@@ -290,7 +290,7 @@ def arrival_latency_by_month(spark: SparkSession, base: str) -> DataFrame:
 ARRIVAL_LATENCY_BY_MONTH_SQL = """
 WITH a AS (SELECT *, (epoch_us(received_at) - epoch_us(submitted_at)) / 3.6e9 AS delay_h FROM applications),
 rows AS (
-  SELECT strftime(submitted_at, '%Y-%m') AS month, count(*)::BIGINT AS requests,
+  SELECT strftime(timezone('UTC', submitted_at), '%Y-%m') AS month, count(*)::BIGINT AS requests,
          count(*) FILTER (WHERE delay_h > 1)::BIGINT AS over_1h,
          count(*) FILTER (WHERE delay_h > 72)::BIGINT AS over_3d, max(delay_h) AS max_delay_hours
   FROM a GROUP BY 1),
@@ -299,7 +299,7 @@ per_id AS (
          count(DISTINCT (loan_amount, loan_tenure)) AS versions
   FROM applications GROUP BY application_id),
 ids AS (
-  SELECT strftime(first_submitted, '%Y-%m') AS month, count(*)::BIGINT AS distinct_ids,
+  SELECT strftime(timezone('UTC', first_submitted), '%Y-%m') AS month, count(*)::BIGINT AS distinct_ids,
          sum(n - 1)::BIGINT AS repeat_rows, count(*) FILTER (WHERE versions > 1)::BIGINT AS corrected_ids
   FROM per_id GROUP BY 1)
 SELECT month, requests, distinct_ids, repeat_rows, corrected_ids, over_1h, over_3d, max_delay_hours

@@ -15,6 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.exprs import utc_day
 from loanlens.plans.applications import latest_per_id
 from loanlens.session import work_path
 from loanlens.sources import store
@@ -29,7 +30,7 @@ COLUMNS = ["day", "requests", "late_requests"]
 def daily_counts(df: DataFrame) -> DataFrame:
     """Requests per submission day and those arriving over an hour late (batch form)."""
     late = F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 1 HOUR")
-    return (df.groupBy(F.to_date("submitted_at").alias("day"))
+    return (df.groupBy(utc_day("submitted_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_requests")))
 
@@ -47,7 +48,7 @@ def start_volume_stream(spark: SparkSession, source: str, root: str, checkpoint:
                    F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_requests")))
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(F.to_date("w.start").alias("day"), "requests", "late_requests",
+        rows = batch.select(utc_day("w.start").alias("day"), "requests", "late_requests",
                             F.lit(epoch_id).cast("long").alias("epoch"))
         prev = store.latest_committed(spark, root)
         if prev is not None:
