@@ -539,14 +539,18 @@ def shapiro_wilk(values) -> tuple[float | None, float | None]:
     return w, max(0.0, min(1.0, normal_sf(z)))
 
 
-def shapiro_wilk_screen(spark: SparkSession, base: str, sample: int = 200, seed: int = 42) -> DataFrame:
+def shapiro_wilk_screen(spark: SparkSession, base: str, sample: int = 200, seed: int = 42,
+                        columns=None, segments=None) -> DataFrame:
     """Shapiro-Wilk W and p per risk column, overall and per tier, on repeatable
     200-row samples (smallest key hashes). Each sample is bounded, so W is
     finished per group in pandas."""
     clean = clean_table(spark, base)
+    cols = list(columns or RISK6)
     seg = F.explode(F.array(F.lit("all"), F.col(TIER))).alias("segment")
-    long = (long_values(clean.select("row_id", TIER, *RISK6), RISK6, ["row_id", TIER])
+    long = (long_values(clean.select("row_id", TIER, *cols), cols, ["row_id", TIER])
             .select("row_id", seg, "column_name", "x"))
+    if segments is not None:
+        long = long.filter(F.col("segment").isin(*segments))
     groups = [(r["segment"], r["column_name"]) for r in long.select("segment", "column_name").distinct().collect()]
     picked = take_per_group(long, ["segment", "column_name"], {g: sample for g in groups}, seed=seed)
 
@@ -589,8 +593,7 @@ def hypothesis_battery(spark: SparkSession, base: str, alpha: float = 0.05) -> D
     for x, y in (("debt_to_income_ratio", "risk_score_numeric"), ("repayment_history", "num_defaults")):
         r = spearman(clean, x, y)
         results.append(("spearman_tests", x, r["rho"], r["p"], f"rank correlation of {x} and {y}"))
-    sw = (shapiro_wilk_screen(spark, base).filter((F.col("column_name") == "credit_score")
-                                                 & (F.col("segment") == "all")).first())
+    sw = shapiro_wilk_screen(spark, base, columns=["credit_score"], segments=["all"]).first()
     results.append(("shapiro_wilk_screen", "credit_score", sw["w"] if sw else None, sw["p_value"] if sw else None,
                     "normality of credit_score"))
     r = levene(clean, "credit_score", TIER)

@@ -50,9 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return path.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
