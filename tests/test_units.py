@@ -210,3 +210,12 @@ def test_quantiles_and_samples_with_a_null_group(spark):
     assert res[(None, "x")][0.5] == pytest.approx(float(np.median(nulls)))
     picked = take_per_group(df.withColumn("row_id", F.col("x").cast("long")), ["g"], {(None,): 10, ("g",): 10})
     assert picked.groupBy("g").count().count() == 2 and picked.count() == 20
+
+
+def test_take_per_group_fills_quota_through_ties(spark):
+    # every key appears three times, so the quota boundary falls inside a group of equal hashes
+    df = spark.createDataFrame([(i // 3, "g", i) for i in range(300)], "row_id long, g string, n long")
+    one = take_per_group(df, ["g"], {("g",): 50}).toPandas()
+    two = take_per_group(df.repartition(5), ["g"], {("g",): 50}).toPandas()
+    assert len(one) == len(two) == 50
+    assert sorted(one.row_id) == sorted(two.row_id)
