@@ -241,3 +241,11 @@ def test_volume_stream_equals_batch(spark, small_dir):
     streamed = spark.read.parquet(store.latest_committed(spark, table)).select(*V.COLUMNS)
     batch = V.daily_counts(apps)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_ingested_row_ids_follow_file_and_line_order(spark, small_dir):
+    lines = spark.read.parquet(os.path.join(small_dir, "applicant_csv_lines.parquet"))
+    rows = CI.typed_rows(CI.parse_lines(lines.dropDuplicates(["file_name", "line_number"])))
+    ids = CI.with_row_ids(rows, 1000).select("file_name", "line_number", "row_id").toPandas()
+    ids = ids.sort_values(["file_name", "line_number"])
+    assert list(ids.row_id) == list(range(1000, 1000 + len(ids)))
