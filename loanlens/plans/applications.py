@@ -48,6 +48,11 @@ def status_encoding(clean: DataFrame) -> list[str]:
     return sorted(values)
 
 
+# Vocabularies up to this size are inlined as a literal map; larger ones are
+# joined as a broadcast table (its size is known on the driver).
+INLINE_VOCABULARY = 1000
+
+
 def encode_status(c: Column, vocabulary: list[str]) -> Column:
     """Status to its code in ``vocabulary``; unknown values give null."""
     if not vocabulary:
@@ -56,6 +61,17 @@ def encode_status(c: Column, vocabulary: list[str]) -> Column:
     return F.try_element_at(mapping, c).cast("int")
 
 
+def with_status_code(df: DataFrame, vocabulary: list[str], status: str = "employment_status",
+                     out: str = "employment_encoded") -> DataFrame:
+    """Add the status code column: a literal map for small vocabularies, a
+    broadcast join for large ones."""
+    if len(vocabulary) <= INLINE_VOCABULARY:
+        return df.withColumn(out, encode_status(F.col(status), vocabulary))
+    codes = df.sparkSession.createDataFrame(list(zip(vocabulary, range(len(vocabulary)))),
+                                            f"_status string, {out} int")
+    return df.join(F.broadcast(codes), df[status] == codes["_status"], "left").drop("_status")
+
+
 def features_from_form(apps: DataFrame, vocabulary: list[str]) -> DataFrame:
     """The twelve model features from the nine form inputs (DTI not clipped).
 
@@ -67,10 +83,8 @@ def features_from_form(apps: DataFrame, vocabulary: list[str]) -> DataFrame:
         "debt_to_income_ratio": X.debt_to_income(),
         "monthly_emi": emi,
     })
-    return out.withColumns({
-        "emi_to_income_ratio": X.emi_to_income("monthly_emi"),
-        "employment_encoded": encode_status(F.col("employment_status"), vocabulary),
-    })
+    out = out.withColumn("emi_to_income_ratio", X.emi_to_income("monthly_emi"))
+    return with_status_code(out, vocabulary)
 
 
 def application_features(spark: SparkSession, base: str) -> DataFrame:

@@ -26,8 +26,8 @@ from loanlens.operators.models import (BoostedTierModel, assemble, complete, fit
 from loanlens.operators.ranks import prefix_sums
 from loanlens.operators.resample import smote
 from loanlens.operators.sampling import take_per_group
-from loanlens.plans.applications import (encode_status, features_from_form, latest_applications,
-                                         status_encoding)
+from loanlens.plans.applications import (features_from_form, latest_applications, status_encoding,
+                                         with_status_code)
 from loanlens.plans.common import clean_table, with_clean
 from loanlens.plans.profiling import RISK6, zscore_columns
 from loanlens.session import ensure_checkpoint_dir, work_path
@@ -52,9 +52,8 @@ def feature_table(spark: SparkSession, base: str) -> DataFrame:
     """Twelve features and the tier code as label, status encoded by code-point order."""
     clean = clean_table(spark, base)
     vocab = status_encoding(clean)
-    return clean.select("row_id", *[c for c in FEATURES if c != "employment_encoded"],
-                        encode_status(F.col("employment_status"), vocab).alias("employment_encoded"),
-                        F.col("risk_score_numeric").alias("label"))
+    coded = with_status_code(clean, vocab)
+    return coded.select("row_id", *FEATURES, F.col("risk_score_numeric").alias("label"))
 
 
 FEATURE_TABLE_SQL = with_clean("""

@@ -219,3 +219,12 @@ def test_take_per_group_fills_quota_through_ties(spark):
     two = take_per_group(df.repartition(5), ["g"], {("g",): 50}).toPandas()
     assert len(one) == len(two) == 50
     assert sorted(one.row_id) == sorted(two.row_id)
+
+
+def test_large_status_vocabulary_joins(spark, monkeypatch):
+    from loanlens.plans import applications as A
+    df = spark.createDataFrame([("b",), ("zz",), (None,), ("a",)], "employment_status string")
+    inline = {r[0]: r[1] for r in A.with_status_code(df, ["a", "b", "c"]).collect()}
+    monkeypatch.setattr(A, "INLINE_VOCABULARY", 1)
+    joined = {r[0]: r[1] for r in A.with_status_code(df, ["a", "b", "c"]).collect()}
+    assert inline == joined == {"a": 0, "b": 1, "zz": None, None: None}
