@@ -111,18 +111,21 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
         qs = approx[key]
         brackets[(key, tid)] = (qs[min(1.0, max(0.0, p - margin))], qs[min(1.0, max(0.0, p + margin))])
 
-    below = {}
+    below, settled = {}, {}
     for attempt in range(64):
         frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
         joined = join_on_keys(long, frame, keys)
         inside_x = F.col("x").between(F.col("lo"), F.col("hi"))
         aggs = [F.sum(F.when(F.col("x") < F.col("lo"), 1).otherwise(0)).alias("below"),
-                F.sum(F.when(inside_x, 1).otherwise(0)).alias("inside")]
+                F.sum(F.when(inside_x, 1).otherwise(0)).alias("inside"),
+                F.min(F.when(inside_x, F.col("x"))).alias("vmin"),
+                F.max(F.when(inside_x, F.col("x"))).alias("vmax")]
         with_values = collect_first and attempt == 0
         if with_values:
             aggs.append(F.sort_array(F.collect_list(F.when(inside_x, F.col("x")))).alias("vals"))
         counts = joined.groupBy(*keys, "tid").agg(*aggs).collect()
         stats = {(_key_tuple(r, keys), r["tid"]): (r["below"], r["inside"]) for r in counts}
+        spans = {(_key_tuple(r, keys), r["tid"]): (r["vmin"], r["vmax"]) for r in counts}
         if with_values:
             values = {(_key_tuple(r, keys), r["tid"]): r["vals"] for r in counts}
             ok = all(t in stats and all(stats[t][0] <= rk < stats[t][0] + stats[t][1] for rk in ranks)
@@ -132,13 +135,18 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
                         for (key, tid), ranks in targets.items() for rk in ranks}
         refine = {}
         for target, ranks in targets.items():
+            if target in settled:
+                continue
             b, inside = stats.get(target, (0, 0))
             if not all(b <= rk < b + inside for rk in ranks):
                 brackets[target] = bounds[target[0]]          # sketch missed: whole range
                 refine = None
                 break
             below[target] = b
-            if inside > limit:
+            vmin, vmax = spans[target]
+            if vmin == vmax:
+                settled[target] = vmin      # one value fills the bracket (a hot value): it is the answer
+            elif inside > limit:
                 refine[target] = b
         if refine is None:
             continue
@@ -181,6 +189,12 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
             break
 
     # 4. exact pick inside each (now bounded) bracket
+    out = {(key, rk): settled[(key, tid)] for (key, tid), ranks in targets.items()
+           if (key, tid) in settled for rk in ranks}
+    targets = {t: r for t, r in targets.items() if t not in settled}
+    if not targets:
+        return out
+    brackets = {t: brackets[t] for t in targets}
     frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
     w = Window.partitionBy(*keys, "tid").orderBy("x")
     picked = (join_on_keys(long, frame, keys)
@@ -193,7 +207,8 @@ def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
         T.StructField("rank", T.LongType())])
     wanted = F.broadcast(spark.createDataFrame(rank_rows, rank_schema))
     result = join_on_keys(picked, wanted, keys, ["tid", "rn"]).select(*keys, "tid", "rank", "x").collect()
-    return {(_key_tuple(r, keys), r["rank"]): r["x"] for r in result}
+    out.update({(_key_tuple(r, keys), r["rank"]): r["x"] for r in result})
+    return out
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Iterable[float],

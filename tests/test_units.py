@@ -228,3 +228,14 @@ def test_large_status_vocabulary_joins(spark, monkeypatch):
     monkeypatch.setattr(A, "INLINE_VOCABULARY", 1)
     joined = {r[0]: r[1] for r in A.with_status_code(df, ["a", "b", "c"]).collect()}
     assert inline == joined == {"a": 0, "b": 1, "zz": None, None: None}
+
+
+def test_exact_quantiles_with_a_hot_value(spark, monkeypatch):
+    from loanlens.operators import quantiles as Q
+    monkeypatch.setattr(Q, "COLLECT_LIMIT", 10)
+    # a third of the rows share one value, made up for the test
+    vals = [7.0] * 3000 + [float(i) for i in range(6000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    res = Q.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], limit=100)[("x",)]
+    for p in (0.1, 0.5, 0.9):
+        assert res[p] == pytest.approx(float(np.quantile(vals, p)))
