@@ -249,3 +249,12 @@ def test_ingested_row_ids_follow_file_and_line_order(spark, small_dir):
     ids = CI.with_row_ids(rows, 1000).select("file_name", "line_number", "row_id").toPandas()
     ids = ids.sort_values(["file_name", "line_number"])
     assert list(ids.row_id) == list(range(1000, 1000 + len(ids)))
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from loanlens import cli
+    assert {"exposure_by_tier", "clean_applicants", "train_risk_model", "assess_application_stream"} <= set(cli.jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "exposure")
+    assert cli.main(["exposure_by_tier", small_dir, "--out", out]) == 0
+    from loanlens.plans import reports
+    assert spark.read.parquet(out).exceptAll(reports.exposure_by_tier(spark, small_dir)).count() == 0
