@@ -150,8 +150,8 @@ def test_kmeans_segments_are_stable(spark, small_dir):
     cols = [c for c in z.columns if c.startswith("z_")]
     centres = z.groupby("cluster")[cols].mean()
     d = ((z[cols].to_numpy()[:, None, :] - centres.to_numpy()[None, :, :]) ** 2).sum(axis=2)
-    nearest = centres.index.to_numpy()[d.argmin(axis=1)]
-    assert (nearest == z.cluster.to_numpy()).mean() > 0.99
+    own = d[np.arange(len(z)), z.cluster.to_numpy()]
+    assert (own <= d.min(axis=1) + 1e-9).all()
     assert list(centres["z_credit_score"]) == sorted(centres["z_credit_score"])
 
 
