@@ -258,3 +258,14 @@ def test_command_line_runs_a_job(spark, small_dir):
     assert cli.main(["exposure_by_tier", small_dir, "--out", out]) == 0
     from loanlens.plans import reports
     assert spark.read.parquet(out).exceptAll(reports.exposure_by_tier(spark, small_dir)).count() == 0
+
+
+def test_ingested_rows_extend_the_raw_table(spark, small_dir):
+    good = ingest.ingest_applicant_csv(spark, small_dir).count()
+    combined = ingest.applicants_with_appends(spark, small_dir)
+    raw = spark.read.parquet(os.path.join(small_dir, "applicants.parquet"))
+    assert combined.count() == raw.count() + good
+    assert combined.select("row_id").distinct().count() == combined.count()
+    top = raw.agg(F.max("row_id")).first()[0]
+    appended = combined.filter(F.col("row_id") > top)
+    assert appended.count() == good
