@@ -74,12 +74,13 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         F.transform("starts", lambda s, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - s, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n)
     stop = F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS)))
-    return (sorted_windows.withColumn("starts", starts)
-            .select("row", "n_words", "word_chars", "n_symbols",
-                    F.size("lines").cast("long").alias("n_lines"),
-                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                    F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-                    stop.cast("long").alias("n_stop_words")))
+    counts = F.struct(
+        "n_words", "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), stop.cast("long").alias("n_stop_words"))
+    # As rows of a generator the counts are computed once. A filter on plain expressions would be pushed below and
+    # compute them again for each use.
+    return sorted_windows.withColumn("starts", starts).select("row", F.inline(F.array(counts)))
 
 
 # One word more and one repeated line less, so that a short clean text doesn't fail by a single word or line.
