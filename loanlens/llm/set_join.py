@@ -246,7 +246,8 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
         lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))))
     placed = placed.withColumn("block", block).withColumn("pair", F.explode(F.coalesce(
         pairs, F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"))))))
-    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(placed, "set_id")
+    # A plain shuffle at every size: how many members there are follows the corpus.
+    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(placed.hint("merge"), "set_id")
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         grams_of = Shingler(n)
