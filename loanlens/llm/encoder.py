@@ -5,10 +5,14 @@ line feeds with the characters after it) is encoded once and looked up
 afterwards. No token crosses from a character into following white space, so
 the pieces' ids joined are the text's ids. Texts with other white space, which
 could join such a run, are encoded whole.
+
+Plain byte-level vocabularies are handed to ``tiktoken`` for the distinct
+pieces: the same merges give the same ids several times faster.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable
@@ -16,9 +20,37 @@ from collections.abc import Iterable
 import numpy as np
 
 PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# How byte-level vocabularies split text before merging.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself where
+    printable in Latin-1, else the next free code point from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    spare = iter(range(256, 512))
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
+
+
+def byte_merger(path: str):
+    """A ``tiktoken`` encoding of the vocabulary file and its tokens' lengths in bytes, or None
+    if the file normalizes text, marks word ends or splits text in its own way."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, split = spec["model"], spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or model["end_of_word_suffix"] or split.get("type") != "ByteLevel" or split["add_prefix_space"]:
+        return None
+    special = {t["content"] for t in spec["added_tokens"]}
+    value = {letter: byte for byte, letter in enumerate(byte_letters())}
+    ranks = {bytes(map(value.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    return tiktoken.Encoding("file", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={}), sizes
+
+
 class TextEncoder:
     """``encode`` gives ids as bytes, four (unsigned, little-endian) per id.
 
@@ -26,7 +58,7 @@ class TextEncoder:
     default. ``limit`` bounds the pieces remembered.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -34,6 +66,7 @@ class TextEncoder:
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.mark_id, self.mark = max(special.items())
         self.special = re.compile("|".join(map(re.escape, special.values())))
+        self.merger = byte_merger(path)
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
@@ -41,13 +74,26 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode many pieces in one call, with the special token between them as a mark."""
+        """Encode many pieces in one call, then cut the ids where pieces end."""
+        if self.merger:
+            # Pieces that begin with white space and end without need nothing between them.
+            joined = [p for p in pieces if p[0] in " \n" and p[-1] not in " \n"]
+            encoding, sizes = self.merger
+            ids = encoding.encode_to_numpy("".join(joined)).astype("<u4") if joined else np.empty(0, "<u4")
+            lengths = np.fromiter((len(p.encode()) for p in joined), np.int64, len(joined))
+            ends = (np.searchsorted(np.cumsum(sizes[ids]), np.cumsum(lengths)) + 1) * 4
+            self._cut(joined, ids, ends, 0)
+            pieces = [p for p in pieces if p[0] not in " \n" or p[-1] in " \n"]
+        # The special token, which no piece holds, marks the ends of the others.
         ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(pieces)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+        if pieces:
+            self._cut(pieces, ids, np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4, 4)
+
+    def _cut(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
         raw, start = ids.tobytes(), 0
         for piece, end in zip(pieces, ends.tolist(), strict=True):
             self.known[piece] = raw[start:end]
-            start = end + 4
+            start = end + gap
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""

@@ -108,12 +108,12 @@ def main_text(page: str | None, window: int = 3, least: int = 80) -> str:
     sparse = np.flatnonzero(blocks < min(least, blocks[peak]))
     surge = int(sparse[sparse < peak].max(initial=-1)) + 1
     dive = int(sparse[sparse > peak].min(initial=len(lines)))
-    while dive < len(lines) and lengths[dive] and dive < int(ends[dive - 1]):
-        dive += 1
+    last = min(dive + window - 1, len(lines))
     if inside.any():  # whole articles that the stretch touches
-        chosen = set(inside[surge:dive]) - {0} or {int(inside[peak])}
+        chosen = set(inside[surge:last]) - {0}
         return "\n".join(text for text, article in lines if article in chosen)
-    return "\n".join(text for text, _ in lines[surge:dive])
+    full = surge + np.flatnonzero(lengths[surge:last] * window >= min(least, blocks[peak]))  # windows reach beyond the article
+    return "\n".join(text for text, _ in lines[full[0]:full[-1] + 1])
 
 
 def extract(html_column: Column) -> Column:

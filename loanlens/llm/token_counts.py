@@ -17,20 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.encoder import in_slices
+from loanlens.llm.encoder import byte_letters, in_slices
 from loanlens.llm.tables import whole_row
 
 NONE = np.iinfo(np.int64).max
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in byte-level vocabularies: itself where
-    printable in Latin-1, else the next free code point from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    spare = iter(range(256, 512))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 class WordMerger:
     """Tokens per word for a vocabulary file whose words end in a suffix."""
 
