@@ -78,8 +78,8 @@ def impute(df: DataFrame, values: dict) -> DataFrame:
 
 
 def cast_ints(df: DataFrame, cols=INT_COLUMNS) -> DataFrame:
-    """Truncate toward zero to int."""
-    return df.withColumns({c: F.col(c).cast("int") for c in cols})
+    """Truncate toward zero to int; a value beyond the int range becomes null, which the rules then report."""
+    return df.withColumns({c: F.col(c).try_cast("int") for c in cols})
 
 
 @dataclass

@@ -6,12 +6,12 @@ statistic:
 
 1. ``percentile_approx`` (one pass, mergeable sketch) gives a bracket of
    values that should contain the wanted rank;
-2. one counting pass checks the bracket (rows below it, rows inside it) and
-   widens it to the column's range when the sketch missed;
-3. while a bracket still holds more than ``limit`` rows, an equal-width
-   histogram pass narrows it to the bin holding the rank;
-4. a window over the bracket rows only (at most ``limit`` per target) picks the
-   exact value.
+2. rows in the bracket are counted per distinct value, so tied values cost one
+   row, and those below it are counted together;
+3. running counts over the distinct values, taken in range buckets, give the
+   value at the wanted rank.
+
+Should a sketch miss, the same steps run with the column's whole range.
 
 Percentiles interpolate linearly at position ``p * (n - 1)`` between the two
 neighbouring order statistics, like NumPy's default and DuckDB's
@@ -24,17 +24,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.operators.ranks import prefix_sums
+
 SKETCH_ACCURACY = 10000
 SKETCH_MARGIN = 3.0 / SKETCH_ACCURACY
-BRACKET_LIMIT = 200_000
-# Brackets expected to hold at most this many values are returned with the
-# verification counts, saving the separate pick pass.
-COLLECT_LIMIT = 20_000
-HISTOGRAM_BINS = 1024
 
 
 def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -61,158 +58,66 @@ def _key_tuple(row, keys):
     return tuple(row[k] for k in keys)
 
 
-def _brackets_frame(spark, keys, key_types, brackets):
-    fields = [T.StructField(k, key_types[k]) for k in keys] + [
-        T.StructField("tid", T.IntegerType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ]
-    rows = [tuple(key) + (tid, float(lo), float(hi)) for (key, tid), (lo, hi) in brackets.items()]
-    return spark.createDataFrame(rows, T.StructType(fields))
-
-
 def sketch_probabilities(sketch_probs: dict) -> list[float]:
     """The sketch probabilities bracketing each target probability."""
     m = SKETCH_MARGIN
     return sorted({min(1.0, max(0.0, p + d)) for p in sketch_probs.values() for d in (-m, m)})
 
 
-def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict,
-                     sketch_probs: dict, bounds: dict, limit: int = BRACKET_LIMIT,
-                     approx: dict | None = None, sizes: dict | None = None) -> dict:
+def order_statistics(long: DataFrame, keys: Sequence[str], targets: dict, sketch_probs: dict, bounds: dict,
+                     approx: dict | None = None) -> dict:
     """Exact values at 0-based ranks.
 
     ``targets`` maps (key, tid) to a list of ranks that share one bracket;
     ``sketch_probs`` maps tid to the probability the ranks sit near;
     ``bounds`` maps key to (min, max). ``approx`` (key to {p: value}) may carry
-    sketch values already computed for ``sketch_probabilities(sketch_probs)``,
-    and ``sizes`` (key to row count) lets small brackets come back with the
-    verification counts. Returns {(key, rank): value}.
+    sketch values already computed for ``sketch_probabilities(sketch_probs)``.
+    Returns {(key, rank): value}.
     """
-    spark = long.sparkSession
-    keys = list(keys)
-    key_types = {f.name: f.dataType for f in long.schema.fields if f.name in keys}
+    spark, keys = long.sparkSession, list(keys)
     if not targets:
         return {}
-
-    # 1. bracket from a sketch
-    margin = SKETCH_MARGIN
     if approx is None:
         probs = sketch_probabilities(sketch_probs)
-        sketch = (long.groupBy(*keys)
-                  .agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("q"))
-                  .collect())
+        sketch = long.groupBy(*keys).agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("q")).collect()
         approx = {_key_tuple(r, keys): dict(zip(probs, r["q"])) for r in sketch}
-    collect_first = sizes is not None and all(
-        sizes.get(key, 0) * 3 * margin + 16 <= COLLECT_LIMIT for key, _ in targets)
-    brackets = {}
-    for (key, tid) in targets:
-        p = sketch_probs[tid]
-        qs = approx[key]
-        brackets[(key, tid)] = (qs[min(1.0, max(0.0, p - margin))], qs[min(1.0, max(0.0, p + margin))])
-
-    below, settled = {}, {}
-    for attempt in range(64):
-        frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
-        joined = join_on_keys(long, frame, keys)
-        inside_x = F.col("x").between(F.col("lo"), F.col("hi"))
-        aggs = [F.sum(F.when(F.col("x") < F.col("lo"), 1).otherwise(0)).alias("below"),
-                F.sum(F.when(inside_x, 1).otherwise(0)).alias("inside"),
-                F.min(F.when(inside_x, F.col("x"))).alias("vmin"),
-                F.max(F.when(inside_x, F.col("x"))).alias("vmax")]
-        with_values = collect_first and attempt == 0
-        if with_values:
-            aggs.append(F.sort_array(F.collect_list(F.when(inside_x, F.col("x")))).alias("vals"))
-        counts = joined.groupBy(*keys, "tid").agg(*aggs).collect()
-        stats = {(_key_tuple(r, keys), r["tid"]): (r["below"], r["inside"]) for r in counts}
-        spans = {(_key_tuple(r, keys), r["tid"]): (r["vmin"], r["vmax"]) for r in counts}
-        if with_values:
-            values = {(_key_tuple(r, keys), r["tid"]): r["vals"] for r in counts}
-            ok = all(t in stats and all(stats[t][0] <= rk < stats[t][0] + stats[t][1] for rk in ranks)
-                     for t, ranks in targets.items())
-            if ok:
-                return {(key, rk): values[(key, tid)][rk - stats[(key, tid)][0]]
-                        for (key, tid), ranks in targets.items() for rk in ranks}
-        refine = {}
-        for target, ranks in targets.items():
-            if target in settled:
-                continue
-            b, inside = stats.get(target, (0, 0))
-            if not all(b <= rk < b + inside for rk in ranks):
-                brackets[target] = bounds[target[0]]          # sketch missed: whole range
-                refine = None
-                break
-            below[target] = b
-            vmin, vmax = spans[target]
-            if vmin == vmax:
-                settled[target] = vmin      # one value fills the bracket (a hot value): it is the answer
-            elif inside > limit:
-                refine[target] = b
-        if refine is None:
-            continue
-        if not refine:
-            break
-        # 3. narrow large brackets with an equal-width histogram of their rows
-        sub = {t: brackets[t] for t in refine}
-        frame = F.broadcast(_brackets_frame(spark, keys, key_types, sub))
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(HISTOGRAM_BINS))
-        binned = (join_on_keys(long, frame, keys)
-                  .filter(F.col("x").between(F.col("lo"), F.col("hi")))
-                  .withColumn("bin", F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width),
-                                                             F.lit(HISTOGRAM_BINS - 1))).otherwise(0))
-                  .groupBy(*keys, "tid", "bin").count().collect())
-        hist = {}
-        for r in binned:
-            hist.setdefault((_key_tuple(r, keys), r["tid"]), []).append((r["bin"], r["count"]))
-        progressed = False
-        for target, b in refine.items():
-            lo, hi = brackets[target]
-            w = (hi - lo) / HISTOGRAM_BINS
-            ranks = targets[target]
-            seen = b
-            first_bin = last_bin = None
-            for bin_id, cnt in sorted(hist.get(target, [])):
-                if first_bin is None and seen + cnt > min(ranks):
-                    first_bin = bin_id
-                if last_bin is None and seen + cnt > max(ranks):
-                    last_bin = bin_id
-                seen += cnt
-            if first_bin is None or w <= 0:
-                continue
-            new = (lo + first_bin * w, hi if last_bin == HISTOGRAM_BINS - 1 else lo + (last_bin + 1) * w)
-            # keep the bracket closed over values that sit exactly on an edge
-            new = (math.nextafter(new[0], -math.inf), math.nextafter(new[1], math.inf))
-            if new != brackets[target]:
-                brackets[target] = (max(lo, new[0]), min(hi, new[1]))
-                progressed = True
-        if not progressed:
-            break
-
-    # 4. exact pick inside each (now bounded) bracket
-    out = {(key, rk): settled[(key, tid)] for (key, tid), ranks in targets.items()
-           if (key, tid) in settled for rk in ranks}
-    targets = {t: r for t, r in targets.items() if t not in settled}
-    if not targets:
-        return out
-    brackets = {t: brackets[t] for t in targets}
-    frame = F.broadcast(_brackets_frame(spark, keys, key_types, brackets))
-    w = Window.partitionBy(*keys, "tid").orderBy("x")
-    picked = (join_on_keys(long, frame, keys)
-              .filter(F.col("x").between(F.col("lo"), F.col("hi")))
-              .withColumn("rn", F.row_number().over(w) - 1))
-    rank_rows = [tuple(key) + (tid, int(rk - below[(key, tid)]), int(rk))
-                 for (key, tid), ranks in targets.items() for rk in ranks]
-    rank_schema = T.StructType([T.StructField(k, key_types[k]) for k in keys] + [
-        T.StructField("tid", T.IntegerType()), T.StructField("rn", T.IntegerType()),
-        T.StructField("rank", T.LongType())])
-    wanted = F.broadcast(spark.createDataFrame(rank_rows, rank_schema))
-    result = join_on_keys(picked, wanted, keys, ["tid", "rn"]).select(*keys, "tid", "rank", "x").collect()
-    out.update({(_key_tuple(r, keys), r["rank"]): r["x"] for r in result})
+    near = lambda key, tid, side: approx[key][min(1.0, max(0.0, sketch_probs[tid] + side * SKETCH_MARGIN))]
+    brackets = {(key, tid): (near(key, tid, -1), near(key, tid, 1)) for key, tid in targets}
+    key_fields = [f for k in keys for f in long.schema.fields if f.name == k]
+    frame_schema = T.StructType([*key_fields, T.StructField("target", T.IntegerType()),
+                                 T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
+    out = {}
+    while brackets:
+        numbered = list(brackets)
+        frame = spark.createDataFrame([(*key, i, *map(float, brackets[key, tid])) for i, (key, tid) in enumerate(numbered)],
+                                      frame_schema)
+        # One row per bracket and distinct value; a null value stands for all rows below the bracket.
+        counts = (join_on_keys(long, F.broadcast(frame), keys).where("x <= hi")
+                  .groupBy("target", F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("x"))
+                  .agg(F.count(F.lit(1)).alias("t")).persist())
+        below = {r["target"]: r["t"] for r in counts.where("x is null").collect()}
+        wanted = spark.createDataFrame(
+            [(i, int(rank), int(rank - below.get(i, 0))) for i, t in enumerate(numbered) for rank in targets[t]],
+            "of_target int, rank long, place long")
+        ranked = prefix_sums(counts.where("x is not null"), "x", ["t"], ["target"])
+        found = ranked.join(F.broadcast(wanted), (F.col("target") == F.col("of_target")) & (F.col("place") >= F.col("t_below"))
+                            & (F.col("place") < F.col("t_below") + F.col("t"))).select("target", "rank", "x").collect()
+        counts.unpersist()
+        values = {(r["target"], r["rank"]): r["x"] for r in found}
+        missed = {}
+        for i, target in enumerate(numbered):
+            if all((i, rank) in values for rank in targets[target]):
+                out.update({(target[0], rank): values[i, rank] for rank in targets[target]})
+            elif brackets[target] != bounds[target[0]]:
+                missed[target] = bounds[target[0]]
+            else:
+                raise ValueError(f"No value at ranks {targets[target]} of {target[0]}")
+        brackets = missed
     return out
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Iterable[float],
-                    by: Sequence[str] = (), limit: int = BRACKET_LIMIT) -> dict:
+                    by: Sequence[str] = ()) -> dict:
     """Linearly interpolated quantiles per (by..., column).
 
     Returns {(by values..., column_name): {"n": count, p: value, ...}}; a
@@ -226,18 +131,17 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Iterable[float],
     meta = long.groupBy(*keys).agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
                                    F.percentile_approx("x", sk, SKETCH_ACCURACY).alias("q")).collect()
     out = {}
-    targets, bounds, approx, sizes = {}, {}, {}, {}
+    targets, bounds, approx = {}, {}, {}
     for r in meta:
         key = _key_tuple(r, keys)
         n = r["n"]
         out[key] = {"n": n}
         bounds[key] = (r["lo"], r["hi"])
         approx[key] = dict(zip(sk, r["q"]))
-        sizes[key] = n
         for tid, p in sketch_probs.items():
             pos = p * (n - 1)
             targets[(key, tid)] = sorted({math.floor(pos), math.ceil(pos)})
-    values = order_statistics(long, keys, targets, sketch_probs, bounds, limit, approx=approx, sizes=sizes)
+    values = order_statistics(long, keys, targets, sketch_probs, bounds, approx=approx)
     for (key, tid), _ in targets.items():
         n = out[key]["n"]
         p = sketch_probs[tid]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_BUCKETS = 64
-MAX_BUCKETS = 100_000
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -36,7 +35,7 @@ def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
         return r["n"], r["q"] or []
 
     n, cuts = cut_points(buckets or MIN_BUCKETS)
-    wanted = int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET))))
+    wanted = max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET))
     if buckets is None and wanted > MIN_BUCKETS:
         _, cuts = cut_points(wanted)
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]

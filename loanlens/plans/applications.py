@@ -48,11 +48,6 @@ def status_encoding(clean: DataFrame) -> list[str]:
     return sorted(values)
 
 
-# Vocabularies up to this size are inlined as a literal map; larger ones are
-# joined as a broadcast table (its size is known on the driver).
-INLINE_VOCABULARY = 1000
-
-
 def encode_status(c: Column, vocabulary: list[str]) -> Column:
     """Status to its code in ``vocabulary``; unknown values give null."""
     if not vocabulary:
@@ -63,17 +58,14 @@ def encode_status(c: Column, vocabulary: list[str]) -> Column:
 
 def with_status_code(df: DataFrame, vocabulary: list[str], status: str = "employment_status",
                      out: str = "employment_encoded") -> DataFrame:
-    """Add the status code column: a literal map for small vocabularies, a
-    broadcast join for large ones."""
-    if len(vocabulary) <= INLINE_VOCABULARY:
-        return df.withColumn(out, encode_status(F.col(status), vocabulary))
+    """Add the status code column by a join with the table of codes; unknown values give null."""
     codes = df.sparkSession.createDataFrame(list(zip(vocabulary, range(len(vocabulary)))),
                                             f"_status string, {out} int")
-    return df.join(F.broadcast(codes), df[status] == codes["_status"], "left").drop("_status")
+    return df.join(codes, df[status] == codes["_status"], "left").drop("_status")
 
 
-def features_from_form(apps: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The twelve model features from the nine form inputs (DTI not clipped).
+def form_ratios(apps: DataFrame) -> DataFrame:
+    """Debt-to-income (not clipped), instalment and its share of income from the form inputs.
 
     Adds the tidy ``employment_status``; every input column is kept.
     """
@@ -83,8 +75,12 @@ def features_from_form(apps: DataFrame, vocabulary: list[str]) -> DataFrame:
         "debt_to_income_ratio": X.debt_to_income(),
         "monthly_emi": emi,
     })
-    out = out.withColumn("emi_to_income_ratio", X.emi_to_income("monthly_emi"))
-    return with_status_code(out, vocabulary)
+    return out.withColumn("emi_to_income_ratio", X.emi_to_income("monthly_emi"))
+
+
+def features_from_form(apps: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The twelve model features: the form inputs, their ratios and the status code."""
+    return with_status_code(form_ratios(apps), vocabulary)
 
 
 def application_features(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +134,7 @@ FROM feat2""")
 
 def risk_factors(spark: SparkSession, base: str) -> DataFrame:
     """Six 0..1 risk factors per application."""
-    feats = application_features(spark, base)
+    feats = form_ratios(latest_applications(spark, base))
     return feats.select("application_id", *[c.alias(n) for n, c in risk_factor_columns().items()])
 
 
@@ -158,7 +154,7 @@ def with_flags(feats: DataFrame) -> DataFrame:
 
 def risk_flags(spark: SparkSession, base: str) -> DataFrame:
     """One row per raised flag: factor, severity and a message naming the value."""
-    flagged = with_flags(application_features(spark, base))
+    flagged = with_flags(form_ratios(latest_applications(spark, base)))
     return flagged.select("application_id", F.inline("flags"))
 
 
@@ -184,7 +180,7 @@ _DUCK_FLAGS = """flags AS (
 
 def flag_summary(spark: SparkSession, base: str) -> DataFrame:
     """Flag and critical-flag counts per application; clear when none."""
-    flagged = with_flags(application_features(spark, base))
+    flagged = with_flags(form_ratios(latest_applications(spark, base)))
     n = F.size("flags")
     crit = F.size(F.filter("flags", lambda f: f["severity"] == "CRITICAL"))
     return flagged.select("application_id", n.alias("flag_count"), crit.alias("critical_count"),

@@ -3,42 +3,40 @@ input folder, and the DuckDB statement of the same table used to test it."""
 
 from __future__ import annotations
 
-import os
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.cleaning import CleanBuild, clean_pipeline
-from loanlens.session import ensure_checkpoint_dir
-from loanlens.sources.tables import read_applicants
+from loanlens.session import work_path
+from loanlens.sources import store
+from loanlens.sources.tables import read_applicants, table_path
 
 _LOCK = threading.Lock()
 _BUILDS: dict = {}
 
 
 def _memo_key(spark: SparkSession, base: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(base) if "://" not in base else base)
+    """Changes whenever the applicants' files do."""
+    return spark.sparkContext.applicationId, store.input_fingerprint(spark, table_path(base, "applicants"))
 
 
 def clean_build(spark: SparkSession, base: str) -> CleanBuild:
-    """The cleaning run over ``<base>/applicants.parquet``, cached for the session.
+    """The cleaning run over the present ``<base>/applicants.parquet``, done once per session and input.
 
-    The de-duplicated table and the clean table are written once as reliable
-    checkpoints in the shared folder (so a lost executor costs a re-read, not
-    a recomputation, and every later plan starts from a small scan), then
-    persisted for the session.
+    The de-duplicated and the clean table are written as Parquet in the shared
+    folder. A lost executor costs a re-read, and later plans scan only the
+    columns they use.
     """
+    def written(df: DataFrame) -> DataFrame:
+        path = store.write_parquet(df, store.new_version(work_path(spark, "cleaning", key[1])))
+        return spark.read.schema(df.schema).parquet(path)
+
     key = _memo_key(spark, base)
     with _LOCK:
-        build = _BUILDS.get(key)
-        if build is None:
-            raw = read_applicants(spark, base)
-            ensure_checkpoint_dir(spark)
-            build = clean_pipeline(raw, persist=StorageLevel.MEMORY_AND_DISK,
-                                   materialize=lambda df: df.checkpoint(eager=True))
-            _BUILDS[key] = build
-        return build
+        if key not in _BUILDS:
+            _BUILDS[key] = clean_pipeline(read_applicants(spark, base), materialize=written)
+        return _BUILDS[key]
 
 
 def clean_table(spark: SparkSession, base: str) -> DataFrame:
@@ -50,12 +48,7 @@ def forget(spark: SparkSession | None = None) -> None:
     with _LOCK:
         for key in list(_BUILDS):
             if spark is None or key[0] == spark.sparkContext.applicationId:
-                build = _BUILDS.pop(key)
-                for df in (build.deduped, build.clean):
-                    try:
-                        df.unpersist()
-                    except Exception:
-                        pass
+                _BUILDS.pop(key)
 
 
 # DuckDB text tidy: strip surrounding white space, then capitalize the first

@@ -303,20 +303,16 @@ def cross_moments(df: DataFrame, cols) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def vif(df: DataFrame, cols) -> list[tuple[str, float | None]]:
-    """1 / (1 - R^2_j), from the inverse correlation matrix of the columns."""
-    n, _, cp = cross_moments(df, cols)
+    """1 / (1 - R^2_j), each column regressed on the others; None where they determine it or it is constant."""
+    _, _, cp = cross_moments(df, cols)
     sd = np.sqrt(np.diag(cp))
+    scale = np.where(sd > 0, sd, 1.0)
+    corr = cp / np.outer(scale, scale)
     out = []
-    with np.errstate(divide="ignore", invalid="ignore"):
-        corr = cp / np.outer(sd, sd)
-    singular = not np.all(np.isfinite(corr)) or np.linalg.matrix_rank(corr) < len(cols)
-    inv = None if singular else np.linalg.inv(corr)
     for j, c in enumerate(cols):
-        v = None
-        if inv is not None and inv[j, j] > 0:
-            r2 = 1.0 - 1.0 / inv[j, j]
-            v = None if r2 >= 1.0 - 1e-12 else float(inv[j, j])
-        out.append((c, v))
+        others = [i for i in range(len(cols)) if i != j and sd[i] > 0]
+        r2 = float(corr[j, others] @ np.linalg.pinv(corr[np.ix_(others, others)], 1e-12, hermitian=True) @ corr[others, j])
+        out.append((c, None if sd[j] == 0 or r2 >= 1 - 1e-10 else 1 / (1 - r2)))
     return out
 
 
@@ -334,12 +330,16 @@ def ols_fit(df: DataFrame, y: str, xs) -> dict:
     n, means, cp = cross_moments(df, cols)
     k = len(xs)
     sxx, sxy, syy = cp[1:, 1:], cp[1:, 0], cp[0, 0]
-    beta = np.linalg.solve(sxx, sxy)
+    # The pseudo-inverse shares a coefficient among columns that determine each other, and gives constant ones 0.
+    scale = np.sqrt(np.diag(sxx))
+    scale = np.where(scale > 0, scale, 1.0)
+    scaled = sxx / np.outer(scale, scale)
+    inv = np.linalg.pinv(scaled, 1e-13, hermitian=True) / np.outer(scale, scale)
+    beta = inv @ sxy
     intercept = means[0] - means[1:] @ beta
     sse = float(syy - beta @ sxy)
-    dof = n - k - 1
+    dof = n - (np.linalg.matrix_rank(scaled, 1e-13, hermitian=True) if k else 0) - 1
     s2 = sse / dof
-    inv = np.linalg.inv(sxx)
     se_b = np.sqrt(np.diag(inv) * s2)
     se_a = math.sqrt(s2 * (1.0 / n + means[1:] @ inv @ means[1:]))
     return {"n": n, "k": k, "beta": beta, "intercept": float(intercept), "se_b": se_b, "se_a": se_a,

@@ -8,6 +8,7 @@ named by ``spark.checkpoint.dir``; it must be visible to every executor.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +25,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "loanlens",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the loanlens defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "loanlens",
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the loanlens defaults.
+
+    The launcher's master and number of shuffle partitions hold unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -42,13 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, Spark's warehouse folder is used, which is where the
-    session keeps managed tables anyway.
+    When neither is set, a session on one machine uses its warehouse folder; a
+    cluster must name a folder, as its machines don't share that one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share.")
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 

@@ -18,7 +18,7 @@ probs = st.lists(st.floats(min_value=0.0, max_value=1.0), min_size=1, max_size=3
 @given(vals=values, ps=probs)
 def test_exact_quantiles_property(spark, vals, ps):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    res = Q.exact_quantiles(df, ["x"], ps, limit=5)[("x",)]
+    res = Q.exact_quantiles(df, ["x"], ps)[("x",)]
     for p in ps:
         assert res[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
