@@ -6,8 +6,9 @@ afterwards. No token crosses from a character into following white space, so
 the pieces' ids joined are the text's ids. Texts with other white space, which
 could join such a run, are encoded whole.
 
-Plain byte-level vocabularies are handed to ``tiktoken`` for the distinct
-pieces: the same merges give the same ids several times faster.
+Plain byte-level vocabularies, and those that lower-case text and mark where
+words end, are handed to ``tiktoken`` for the distinct pieces: the same merges
+give the same ids several times faster.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # How byte-level vocabularies split text before merging.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 OTHER_SPACE = re.compile(r"[^\S \n]")
+# White space to Python but not to the library, and the mark of a word's end.
+CONTROLS = re.compile(r"[\x00\x1c-\x1f]")
+LOWER_CASED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
 def byte_letters() -> list[str]:
@@ -33,13 +37,11 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-def byte_merger(path: str):
-    """A ``tiktoken`` encoding of the vocabulary file and its tokens' lengths in bytes, or None
+def byte_merger(spec: dict):
+    """A ``tiktoken`` encoding of a vocabulary file's content and its tokens' lengths in bytes, or None
     if the file normalizes text, marks word ends or splits text in its own way."""
     import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
     model, split = spec["model"], spec["pre_tokenizer"] or {}
     if spec["normalizer"] or model["end_of_word_suffix"] or split.get("type") != "ByteLevel" or split["add_prefix_space"]:
         return None
@@ -51,6 +53,49 @@ def byte_merger(path: str):
     return tiktoken.Encoding("file", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+class WordMerger:
+    """Ids of pieces without white space, for a vocabulary whose words end in a suffix.
+
+    A zero byte stands for the suffix. It joins a word's last byte before all
+    other merges, so that these start from the vocabulary's own symbols.
+    """
+
+    def __init__(self, spec: dict, normalize):
+        import regex
+        import tiktoken
+
+        suffix, special = spec["model"]["end_of_word_suffix"], {t["content"] for t in spec["added_tokens"]}
+        value = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ids = {bytes(map(value.__getitem__, token.removesuffix(suffix))) + b"\0" * token.endswith(suffix): i
+               for token, i in spec["model"]["vocab"].items() if token not in special}
+        order = sorted(ids, key=lambda token: (len(token) != 2 or token[1] != 0, ids[token]))
+        self.ids = np.array([ids[token] for token in order], "<u4")
+        self.sizes = np.fromiter(map(len, order), np.int64, len(order))
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", special_tokens={},
+                                        mergeable_ranks={token: rank for rank, token in enumerate(order)})
+        self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.normalize = normalize
+
+    @staticmethod
+    def fits(spec: dict) -> bool:
+        """Whether the file normalizes and splits as this class does, and numbers its tokens in the order of merging."""
+        model, split = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if (not model["end_of_word_suffix"] or (spec["normalizer"] or {}).get("normalizers") != LOWER_CASED
+                or [s["type"] for s in split] != ["Split", "ByteLevel"] or not split[0]["invert"]):
+            return False
+        made = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        return made == sorted(made)
+
+    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces`` in a row, and where each piece ends among them."""
+        text = " ".join(pieces)
+        text = text.lower() if text.isascii() else self.normalize(text)
+        marked = self.word.sub("\\g<0>\0", text).split(" ")
+        tokens = self.merger.encode_to_numpy("".join(marked))
+        lengths = np.fromiter((len(p.encode()) for p in marked), np.int64, len(marked))
+        return self.ids[tokens], np.searchsorted(np.cumsum(self.sizes[tokens]), np.cumsum(lengths)) + 1
+
+
 class TextEncoder:
     """``encode`` gives ids as bytes, four (unsigned, little-endian) per id.
 
@@ -66,7 +111,11 @@ class TextEncoder:
         special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.mark_id, self.mark = max(special.items())
         self.special = re.compile("|".join(map(re.escape, special.values())))
-        self.merger = byte_merger(path)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.words = WordMerger(spec, self.tokenizer.normalizer.normalize_str) if WordMerger.fits(spec) else None
+        self.merger = None if self.words else byte_merger(spec)
+        self.split, self.odd = (str.split, CONTROLS) if self.words else (PIECE.findall, OTHER_SPACE)
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
@@ -75,6 +124,13 @@ class TextEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode many pieces in one call, then cut the ids where pieces end."""
+        if self.words:
+            # Plain pieces apart: they need no slow normalizing.
+            for some in ([p for p in pieces if p.isascii()], [p for p in pieces if not p.isascii()]):
+                if some:
+                    ids, ends = self.words(some)
+                    self._cut(some, ids, ends * 4, 0)
+            return
         if self.merger:
             # Pieces that begin with white space and end without need nothing between them.
             joined = [p for p in pieces if p[0] in " \n" and p[-1] not in " \n"]
@@ -98,8 +154,8 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         texts = [t or "" for t in texts]
-        whole = [bool(OTHER_SPACE.search(t) or self.special.search(t)) for t in texts]
-        split = [[] if w else PIECE.findall(t) for t, w in zip(texts, whole)]
+        whole = [bool(self.odd.search(t) or self.special.search(t)) for t in texts]
+        split = [[] if w else self.split(t) for t, w in zip(texts, whole)]
         if len(self.known) > self.limit:
             self.known.clear()
         new = list(set().union(*split).difference(self.known)) if split else []
