@@ -328,9 +328,19 @@ def _z_vectors(spark: SparkSession, base: str) -> DataFrame:
     return assemble(z.select("row_id", *[f"z_{c}" for c in RISK6]), [f"z_{c}" for c in RISK6], "zv")
 
 
+def _kmeans(data: DataFrame, k: int, seed: int):
+    """K-means run until its centres rest, however many steps that takes."""
+    steps = 300
+    while True:
+        model = KMeans(featuresCol="zv", k=k, seed=seed, maxIter=steps, tol=1e-9).fit(data)
+        if model.summary.numIter < steps:
+            return model
+        steps *= 2
+
+
 def _kmeans_best(data: DataFrame, k: int, starts: int = 10, seed: int = SEED):
     def fit(s):
-        m = KMeans(featuresCol="zv", k=k, seed=seed + s, maxIter=300, tol=0.0).fit(data)
+        m = _kmeans(data, k, seed + s)
         return m.summary.trainingCost, s, m
 
     with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
@@ -346,7 +356,7 @@ def kmeans_elbow(spark: SparkSession, base: str, ks=range(2, 9), starts: int = 1
 
     def fit(job):
         k, s = job
-        return k, KMeans(featuresCol="zv", k=k, seed=SEED + s, maxIter=300, tol=0.0).fit(data).summary.trainingCost
+        return k, _kmeans(data, k, SEED + s).summary.trainingCost
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         costs = list(pool.map(fit, [(k, s) for k in ks for s in range(starts)]))

@@ -234,15 +234,25 @@ def test_volume_stream_equals_batch(spark, small_dir):
     src, table, ckpt = (os.path.join(home, x) for x in ("in", "t", "c"))
     us = F.unix_micros("received_at")
     mid = apps.select(us.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
-    for part in (us < mid, us >= mid):          # in arrival order; submissions inside are up to 20 days late
+    for part in (us >= mid, us < mid):          # the later arrivals first, so the second file is months late
         apps.filter(part).coalesce(1).write.mode("append").parquet(src)
         V.start_volume_stream(spark, src, table, ckpt).awaitTermination()
     from loanlens.sources import store
-    streamed = spark.read.parquet(store.latest_committed(spark, table)).select(*V.COLUMNS)
+    streamed = V.volume_by_day(spark, store.latest_committed(spark, table))
     batch = V.daily_counts(apps)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_kmeans_runs_until_its_centres_rest(spark, small_dir):
+    costs = [r.inertia for r in modeling.kmeans_elbow(spark, small_dir, ks=(2, 4), starts=2).collect()]
+    assert 0 < costs[1] < costs[0]
+    data = modeling._z_vectors(spark, small_dir).persist()
+    model = modeling._kmeans(data, 3, seed=1)
+    members = model.transform(data).toPandas()
+    for cluster, rows in members.groupby("prediction"):
+        assert np.allclose(np.mean([v.toArray() for v in rows.zv], axis=0), model.clusterCenters()[cluster], atol=1e-6)
+
+
 def test_ingested_row_ids_follow_file_and_line_order(spark, small_dir):
     lines = spark.read.parquet(os.path.join(small_dir, "applicant_csv_lines.parquet"))
     rows = CI.typed_rows(CI.parse_lines(lines.dropDuplicates(["file_name", "line_number"])))
