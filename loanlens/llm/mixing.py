@@ -2,7 +2,9 @@
 
 Token counts are summed by source, language and topic. Iterative proportional
 fitting rakes these sums to the three sets of target shares in turn until all
-hold. Each cell's fitted weight gives its documents' sampling probability.
+hold. Each cell's fitted weight gives its documents' sampling rate: how often
+each is drawn on average. Rare values may need more tokens than they have, so
+rates can exceed 1 and documents can be drawn more than once.
 
 Sources may be many (say, every web host), so they stay a table: each round is
 one aggregation over it, which returns a sum per pair of language and topic.
@@ -21,7 +23,7 @@ from loanlens.llm.tables import stored, whole_row
 
 
 class Mix(NamedTuple):
-    """``rates``: source, pairs (a map from language and topic to a sampling probability)."""
+    """``rates``: source, lang, topic, rate."""
     rates: DataFrame
     error: float
     rounds: int
@@ -40,8 +42,8 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
     Targets are each value's share of tokens to the power ``temper``, which
     raises rare values; ``lang_targets`` and ``topic_targets`` may give shares
     instead (values not named get none). A null is a value like any other.
-    Probabilities end at 1, so the rarest cells may be kept whole and stay below
-    their target. ``error`` is the largest relative gap to a target.
+    Rates are not bounded, so the sample has both its size and its shares.
+    ``error`` is the largest relative gap between these rates and a target.
     """
     cells = stored(rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").cast("double").alias("tokens"))
                    .where("tokens > 0"), "mixing-cells")
@@ -73,7 +75,7 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
                                F.lit(1.0).alias("factor")).schema
 
     lang_factor, topic_factor = np.ones(len(langs)), np.ones(len(topics))
-    error, rounds = np.inf, 0
+    rounds = 0
 
     def weighted():
         """Cells with their weight: each source scaled to its share under the present factors."""
@@ -86,39 +88,32 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
         return given.join(scale, F.col("source").eqNullSafe(F.col("of_source"))).select(
             "source", "lang", "topic", "tokens", (F.col("scale") * F.col("factor")).alias("weight"))
 
-    while error > tolerance and rounds < most_rounds:
-        rounds += 1
+    while True:
         now = np.zeros_like(sums)
         for l, t, tokens in weighted().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("weight"))).collect():
             now[at[l, t]] = tokens
         gap = lambda have, want: float(np.max(np.abs(have - want)[want > 0] / want[want > 0], initial=0))
         error = max(gap(now.sum(1), lang_share), gap(now.sum(0), topic_share))
+        if error <= tolerance or rounds == most_rounds:
+            break
+        rounds += 1
         scaled = lambda want, have: np.divide(want, have, out=np.zeros_like(want), where=have > 0)
         step = scaled(lang_share, now.sum(1))
         lang_factor *= step
         topic_factor *= scaled(topic_share, (now * step[:, None]).sum(0))
 
-    weights = stored(weighted(), "mixing-weights")
-    # Find the scale at which the probabilities, each 1 at most, keep the wanted share of tokens.
-    wanted, scale, reached = keep * sums.sum(), 0.0, False
-    next_scale = wanted
-    while next_scale > scale * (1 + 1e-9):
-        scale = next_scale
-        whole, rest = weights.agg(
-            F.sum(F.when(F.col("weight") * scale >= 1, F.col("tokens")).otherwise(0.0)),
-            F.sum(F.when(F.col("weight") * scale < 1, F.col("tokens") * F.col("weight")).otherwise(0.0))).first()
-        next_scale = (wanted - whole) / rest if rest else scale
-    rates = weights.select("source", "lang", "topic", F.least(F.lit(1.0), F.col("weight") * scale).alias("rate"))
+    rates = stored(weighted().select("source", "lang", "topic", (F.col("weight") * (keep * sums.sum())).alias("rate")),
+                   "mixing-rates")
     return Mix(rates, error, rounds)
 
 
 def sample(docs: DataFrame, topic: Column, tokens: Column, seed: int = 17, **fitting) -> DataFrame:
-    """Every row with its ``topic``, ``tokens``, sampling ``rate`` and whether it is ``kept``.
+    """Every row with its ``topic``, ``tokens``, sampling ``rate``, number of ``copies`` and whether it is ``kept``.
 
     ``docs`` has doc_id, source and lang; ``row`` holds the whole input row. A
-    row is kept if the hash of its doc_id, as a number from 0 to 1, lies below its
-    rate, so runs repeat and copies of a row share their fate. Rows without
-    tokens have rate 0.
+    row is drawn as often as its rate says, rounded up or down by the hash of its
+    doc_id, so runs repeat and rows with one doc_id share their fate. It is kept if
+    it is drawn at all. Rows without tokens have rate 0.
     """
     rows = docs.select(whole_row(docs), "source", "lang", topic.alias("topic"), tokens.cast("long").alias("tokens"))
     rates = fit(rows.select("source", "lang", "topic", "tokens"), **fitting).rates
@@ -128,4 +123,5 @@ def sample(docs: DataFrame, topic: Column, tokens: Column, seed: int = 17, **fit
     rate = F.when(F.col("tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
     return (rows.join(rates, same, "left")
             .select("row", "topic", "tokens", rate.alias("rate"))
-            .withColumn("kept", chance < F.col("rate")))
+            .withColumn("copies", F.ceil(F.col("rate") - chance))
+            .withColumn("kept", F.col("copies") > 0))

@@ -64,9 +64,9 @@ def topic_of(text):
 
 
 def mixed_sample(spark: SparkSession, base: str) -> DataFrame:
-    """Each document's sampling rate in a mix balanced over sources, languages and topics, and whether it is drawn."""
+    """How often each document is drawn, on average and in fact, for a mix balanced over sources, languages and topics."""
     return mix(tables.read(spark, base, "documents")).select(
-        "row.doc_id", "row.source", "row.lang", "topic", "tokens", "rate", "kept")
+        "row.doc_id", "row.source", "row.lang", "topic", "tokens", "rate", "copies", "kept")
 
 
 def mix(docs: DataFrame) -> DataFrame:

@@ -134,3 +134,17 @@ def test_mix_reaches_its_targets(spark):
     assert sum(r.tokens * r.rate for r in out if r.topic == "code") / total == pytest.approx(0.4, abs=2e-3)
     assert sum(r.tokens for r in out if r.kept) == pytest.approx(total, rel=0.15)
     assert mixing.sample(docs.limit(0), F.col("topic"), F.col("tokens")).count() == 0
+
+
+def test_rare_values_reach_their_targets_in_a_large_mix(spark):
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice("ab"), "en", "rare" if i % 50 == 0 else "prose", rnd.randint(1, 50)) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, tokens long")
+    targets = {"topic_targets": {"rare": 0.1, "prose": 0.9}}
+    assert mixing.fit(docs, keep=0.5, **targets).error <= 1e-3
+    out = mixing.sample(docs, F.col("topic"), F.col("tokens"), keep=0.5, **targets).select("topic", "tokens", "rate", "copies", "kept").collect()
+    for drawn, exact in (("rate", 2e-3), ("copies", 2e-2)):
+        total = sum(r.tokens * r[drawn] for r in out)
+        assert total == pytest.approx(0.5 * sum(r[4] for r in rows), rel=exact)
+        assert sum(r.tokens * r[drawn] for r in out if r.topic == "rare") / total == pytest.approx(0.1, rel=2 * exact)
+    assert all(abs(r.copies - r.rate) < 1 and r.kept == (r.copies > 0) for r in out)
