@@ -5,7 +5,9 @@ sliding window of lines, text length surges where the article begins and dives
 where it ends. Elements that never hold article text (menus, forms, scripts,
 adverts, comments and the like) are dropped beforehand. Where the page marks
 its article, the text between surge and dive is widened to that element, so
-short paragraphs at its ends are kept.
+short paragraphs at its ends are kept. Elsewhere the article runs from the first
+surge to the last dive, since lists and short lines may lie between long
+paragraphs, and takes in the headings and short paragraphs next to it.
 """
 
 from __future__ import annotations
@@ -36,25 +38,40 @@ ARTICLE = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "ruby", "rt", "s", "samp", "small", "span", "strike", "strong", "sub",
           "sup", "time", "tt", "u", "var", "wbr"}
+# Elements that hold headings, paragraphs and other running text, however short.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figcaption", "caption", "td", "th"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """Lines of text outside dropped elements, each with the number of its article element (0: none)."""
+def lines_of(page: str) -> list[tuple[str, int, str]]:
+    """Lines of text outside dropped elements.
+
+    Each has the number of its article element (0: none) and its kind: "link" if
+    all its text is linked and it is no heading, "text" in an element of running text, else "".
+    """
     lines, held = [], []
+    block, linked, plain = "", False, False  # the latest block element, whether a link is open, and text outside links
     dropped, depth = "", 0  # the element being dropped, and how many of its name are open
     articles, article, opened = 0, 0, 0
     at = 0
 
+    def hold(text):
+        nonlocal plain
+        held.append(text)
+        plain = plain or not linked and bool(text.strip())
+
     def close_line():
+        nonlocal plain
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            lines.append((text, article))
+            lines.append((text, article, "link" if not plain and block not in HEADINGS else "text" if block in TEXT else ""))
         held.clear()
+        plain = False
 
     for tag in MARKUP.finditer(page):
         if not dropped:
-            held.append(page[at:tag.start()])
+            hold(page[at:tag.start()])
         at = tag.end()
         closing, name = tag[2], (tag[3] or "").lower()
         if not name:
@@ -75,15 +92,17 @@ def lines_of(page: str) -> list[tuple[str, int]]:
                 dropped, depth = name, 1
                 continue
         if name in INLINE:
+            linked = not closing if name == "a" else linked
             continue
         close_line()
+        block, linked = "" if closing else name, False
         if name in ARTICLE:
             opened = max(0, opened + (-1 if closing else 1))
             if opened == 1 and not closing:
                 articles += 1
             article = articles if opened else 0
     if not dropped:
-        held.append(page[at:])
+        hold(page[at:])
     close_line()
     return lines
 
@@ -91,29 +110,53 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None, window: int = 3, least: int = 80) -> str:
     """The article of one page, its blocks joined by line feeds; empty if it has no text.
 
-    A window of ``window`` lines with ``least`` characters or more is dense. The
-    article runs from the surge before its densest window to the next dive.
+    A window of ``window`` lines with ``least`` characters or more is dense.
+    Article elements are taken whole if the stretch around the densest window
+    touches them. Without such elements, the text runs from the first dense window
+    to the last, and on over running text with fewer than ``window`` other lines
+    between.
     """
     lines = lines_of(page or "")
     if not lines:
         return ""
-    lengths = np.array([len(text) for text, _ in lines])
-    inside = np.array([article for _, article in lines])
+    lengths = np.array([len(text) for text, _, _ in lines])
+    inside = np.array([article for _, article, _ in lines])
     if inside.any():
         lengths = np.where(inside > 0, lengths, 0)
     total = np.concatenate([[0], np.cumsum(lengths)])
     ends = np.minimum(np.arange(len(lines)) + window, len(lines))
     blocks = total[ends] - total[:-1]
     peak = int(np.argmax(blocks))
-    sparse = np.flatnonzero(blocks < min(least, blocks[peak]))
-    surge = int(sparse[sparse < peak].max(initial=-1)) + 1
-    dive = int(sparse[sparse > peak].min(initial=len(lines)))
-    last = min(dive + window - 1, len(lines))
+    enough = min(least, blocks[peak])
     if inside.any():  # whole articles that the stretch touches
-        chosen = set(inside[surge:last]) - {0}
-        return "\n".join(text for text, article in lines if article in chosen)
-    full = surge + np.flatnonzero(lengths[surge:last] * window >= min(least, blocks[peak]))  # windows reach beyond the article
-    return "\n".join(text for text, _ in lines[full[0]:full[-1] + 1])
+        sparse = np.flatnonzero(blocks < enough)
+        surge = int(sparse[sparse < peak].max(initial=-1)) + 1
+        dive = int(sparse[sparse > peak].min(initial=len(lines)))
+        chosen = set(inside[surge:min(dive + window - 1, len(lines))]) - {0}
+        return "\n".join(text for text, article, _ in lines if article in chosen)
+    dense = np.flatnonzero(blocks >= enough)
+    full = np.flatnonzero(lengths * window >= enough)  # windows reach beyond the article
+    full = full[(full >= dense[0]) & (full < ends[dense[-1]])]
+    kinds = [kind for _, _, kind in lines]
+    first = full[0] - beside(kinds[:full[0]][::-1], window)
+    last = full[-1] + beside(kinds[full[-1] + 1:], window)
+    return "\n".join(text for text, _, _ in lines[first:last + 1])
+
+
+def beside(kinds: list[str], window: int) -> int:
+    """How many of the lines next to an article, nearest first, still belong to it.
+
+    Fewer than ``window`` unlinked lines up to the end of the page are no list of their own and belong to it too.
+    """
+    if len(kinds) < window:
+        return max((i for i, kind in enumerate(kinds, 1) if kind != "link"), default=0)
+    taken = 0
+    for i, kind in enumerate(kinds, 1):
+        if i - taken > window:
+            break
+        if kind == "text":
+            taken = i
+    return taken
 
 
 def extract(html_column: Column) -> Column:

@@ -136,6 +136,19 @@ def test_main_text():
     assert found == "\n".join(f"{body} {i}" for i in range(6))
 
 
+def test_main_text_without_an_article_element_is_whole():
+    long = [f"{i} " + "word " * 40 + "end." for i in range(6)]
+    p = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+    items = [f"Item no. {i}" for i in range(10)]
+    listed = "<ul>" + "".join(f"<li>{t}</li>" for t in items) + "</ul>"
+    links = "".join(f'<li><a href="/{i}">Page {i}</a></li>' for i in range(10))
+    page = f"<ul>{links}</ul><h1><a href='/a'>Short title</a></h1><div>By A</div>{p(long[:3])}{listed}{p(long[3:])}<p>The end.</p><ul>{links}</ul>"
+    whole = ["Short title", "By A", *long[:3], *items, *long[3:], "The end."]
+    assert html_text.main_text(page) == "\n".join(whole)
+    assert html_text.main_text(f"<h1>Short title</h1>{p(long)}{listed}") == "\n".join(["Short title", *long, *items])
+    assert html_text.main_text(f"<div>Title</div>{p(long)}<div>Bye.</div>") == "\n".join(["Title", *long, "Bye."])
+
+
 def test_page_texts_of_a_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None)], "text long, url string, html string")
     rows = {r.id: (r.text, r.n_chars) for r in html_text.with_main_text(pages).selectExpr("row.text id", "text", "n_chars").collect()}
