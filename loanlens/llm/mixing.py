@@ -13,6 +13,7 @@ Only those pairs, a few dozen to a few thousand, reach Spark's driver.
 
 from __future__ import annotations
 
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,29 @@ def tempered(sums: np.ndarray, temper: float) -> np.ndarray:
     return powers / powers.sum()
 
 
+def gap(have: np.ndarray, want: np.ndarray) -> float:
+    """The largest relative distance from a wanted share."""
+    return float(np.max(np.abs(have - want)[want > 0] / want[want > 0], initial=0))
+
+
+def settled(errors: list[float], tolerance: float) -> bool:
+    """Whether the last error is small enough, or has fallen by less than 1 % in ten rounds and will stay."""
+    return errors[-1] <= tolerance or len(errors) > 10 and errors[-1] > 0.99 * errors[-11]
+
+
+def raked(sums: np.ndarray, row_share: np.ndarray, column_share: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Factors by row and by column that give ``sums`` these shares; the rows' hold if the two contradict each other."""
+    scaled = lambda want, have: np.divide(want, have, out=np.zeros_like(want), where=have > 0)
+    columns, errors = (column_share > 0).astype(float), []
+    while True:
+        by_row = scaled(row_share, sums @ columns)
+        have = by_row @ sums * columns
+        errors.append(gap(have, column_share))
+        if settled(errors, tolerance):
+            return by_row, columns
+        columns = columns * scaled(column_share, have)
+
+
 def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: dict | None = None,
         topic_targets: dict | None = None, tolerance: float = 1e-3, most_rounds: int = 200) -> Mix:
     """Rake ``rows`` (source, lang, topic, tokens) and scale the weights to keep the share ``keep`` of all tokens.
@@ -44,6 +68,10 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
     instead (values not named get none). A null is a value like any other.
     Rates are not bounded, so the sample has both its size and its shares.
     ``error`` is the largest relative gap between these rates and a target.
+
+    Targets can contradict each other, say if each source has one language. Then
+    those derived from the data give way, sources first, and a warning tells the
+    error. Given targets that contradict each other raise a ValueError.
     """
     cells = stored(rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").cast("double").alias("tokens"))
                    .where("tokens > 0"), "mixing-cells")
@@ -64,6 +92,17 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
 
     lang_share = targets(langs, lang_targets, sums.sum(1))
     topic_share = targets(topics, topic_targets, sums.sum(0))
+    # Languages and topics must agree with each other before sources join them.
+    if lang_targets is None and topic_targets is not None:
+        by_topic, by_lang = raked(sums.T, topic_share, lang_share, tolerance / 10)
+    else:
+        by_lang, by_topic = raked(sums, lang_share, topic_share, tolerance / 10)
+    agreed = sums * by_lang[:, None] * by_topic
+    missed = max(gap(agreed.sum(1), lang_share), gap(agreed.sum(0), topic_share))
+    if missed > tolerance and lang_targets is not None and topic_targets is not None:
+        raise ValueError(f"no mix has these shares of languages and topics; the nearest misses one by {missed:.1%}")
+    lang_share, topic_share = agreed.sum(1), agreed.sum(0)
+
     spark = rows.sparkSession
     by_source = cells.groupBy("source").agg(F.sum("tokens").alias("source_tokens"), F.collect_list(
         F.struct("lang", "topic", "tokens")).alias("cells"))
@@ -74,37 +113,42 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
     pair_schema = cells.select(F.col("lang").alias("of_lang"), F.col("topic").alias("of_topic"),
                                F.lit(1.0).alias("factor")).schema
 
-    lang_factor, topic_factor = np.ones(len(langs)), np.ones(len(topics))
-    rounds = 0
+    factor = np.outer(lang_share > 0, topic_share > 0).astype(float)
+    errors = []
 
     def weighted():
         """Cells with their weight: each source scaled to its share under the present factors."""
-        factors = spark.createDataFrame([(l, t, float(lang_factor[i] * topic_factor[j])) for (l, t), (i, j) in at.items()],
-                                        pair_schema)
+        factors = spark.createDataFrame([(l, t, float(factor[place])) for (l, t), place in at.items()], pair_schema)
         given = flat.join(F.broadcast(factors), F.col("lang").eqNullSafe(F.col("of_lang"))
                           & F.col("topic").eqNullSafe(F.col("of_topic")))
         scale = given.groupBy(F.col("source").alias("of_source")).agg(
-            (F.first("share") / F.sum(F.col("tokens") * F.col("factor"))).alias("scale"))
+            F.coalesce(F.try_divide(F.first("share"), F.sum(F.col("tokens") * F.col("factor"))), F.lit(0.0)).alias("scale"))
         return given.join(scale, F.col("source").eqNullSafe(F.col("of_source"))).select(
-            "source", "lang", "topic", "tokens", (F.col("scale") * F.col("factor")).alias("weight"))
+            "source", "share", "lang", "topic", "tokens", (F.col("scale") * F.col("factor")).alias("weight"))
 
     while True:
         now = np.zeros_like(sums)
         for l, t, tokens in weighted().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("weight"))).collect():
             now[at[l, t]] = tokens
-        gap = lambda have, want: float(np.max(np.abs(have - want)[want > 0] / want[want > 0], initial=0))
-        error = max(gap(now.sum(1), lang_share), gap(now.sum(0), topic_share))
-        if error <= tolerance or rounds == most_rounds:
+        errors.append(max(gap(now.sum(1), lang_share), gap(now.sum(0), topic_share)))
+        by_lang, by_topic = raked(now, lang_share, topic_share, tolerance / 10)
+        if settled(errors, tolerance) or len(errors) > most_rounds:
             break
-        rounds += 1
-        scaled = lambda want, have: np.divide(want, have, out=np.zeros_like(want), where=have > 0)
-        step = scaled(lang_share, now.sum(1))
-        lang_factor *= step
-        topic_factor *= scaled(topic_share, (now * step[:, None]).sum(0))
-
-    rates = stored(weighted().select("source", "lang", "topic", (F.col("weight") * (keep * sums.sum())).alias("rate")),
+        factor *= np.outer(by_lang, by_topic)
+
+    weights, error = weighted(), max(errors[-1], missed)
+    if errors[-1] > tolerance:  # sources give way: a last step for languages and topics alone
+        last = spark.createDataFrame([(l, t, float(by_lang[i] * by_topic[j])) for (l, t), (i, j) in at.items()], pair_schema)
+        weights = stored(weights.join(F.broadcast(last), F.col("lang").eqNullSafe(F.col("of_lang"))
+                                      & F.col("topic").eqNullSafe(F.col("of_topic")))
+                         .withColumn("weight", F.col("weight") * F.col("factor")), "mixing-weights")
+        have = weights.groupBy("source").agg((F.sum(F.col("tokens") * F.col("weight")) / F.first("share")).alias("reached"))
+        error = max(missed, have.agg(F.max(F.abs(F.col("reached") - 1))).first()[0])
+    if error > tolerance:
+        warnings.warn(f"the targets of the mix contradict each other; one is missed by {error:.1%}")
+    rates = stored(weights.select("source", "lang", "topic", (F.col("weight") * (keep * sums.sum())).alias("rate")),
                    "mixing-rates")
-    return Mix(rates, error, rounds)
+    return Mix(rates, error, len(errors) - 1)
 
 
 def sample(docs: DataFrame, topic: Column, tokens: Column, seed: int = 17, **fitting) -> DataFrame:

@@ -148,3 +148,20 @@ def test_rare_values_reach_their_targets_in_a_large_mix(spark):
         assert total == pytest.approx(0.5 * sum(r[4] for r in rows), rel=exact)
         assert sum(r.tokens * r[drawn] for r in out if r.topic == "rare") / total == pytest.approx(0.1, rel=2 * exact)
     assert all(abs(r.copies - r.rate) < 1 and r.kept == (r.copies > 0) for r in out)
+
+
+def test_sources_give_way_where_targets_contradict(spark):
+    sizes = {("a", "en", "prose"): 800, ("b", "en", "code"): 100, ("c", "de", "prose"): 80, ("d", "de", "code"): 20}
+    cells = spark.createDataFrame([(*k, n) for k, n in sizes.items()], "source string, lang string, topic string, tokens long")
+    with pytest.warns(UserWarning, match="contradict"):
+        fitted = mixing.fit(cells.drop("topic").withColumn("topic", F.lit("any")), keep=0.5)
+    assert fitted.error > 0.01 and fitted.rounds < 50
+    drawn = {r.source: r.rate * n for r in fitted.rates.collect() for k, n in sizes.items() if k[0] == r.source}
+    assert sum(drawn.values()) == pytest.approx(500)
+    assert (drawn["a"] + drawn["b"]) / (drawn["c"] + drawn["d"]) == pytest.approx(9 ** 0.7, rel=1e-3)
+    assert drawn["a"] / drawn["b"] == pytest.approx(8 ** 0.7, rel=1e-3)
+    with pytest.warns(UserWarning, match="contradict"):  # sources b and d have nothing to give
+        rates = {r.source: r.rate for r in mixing.fit(cells, topic_targets={"prose": 1}).rates.collect()}
+    assert rates["b"] == rates["d"] == 0 and 800 * rates["a"] + 80 * rates["c"] == pytest.approx(500)
+    with pytest.raises(ValueError):
+        mixing.fit(cells.where("source in ('a', 'd')"), lang_targets={"en": 0.5, "de": 0.5}, topic_targets={"prose": 0.9, "code": 0.1})
