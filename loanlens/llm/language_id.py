@@ -33,12 +33,13 @@ def learn(docs: DataFrame, per_language: int = 160, sample_chars: int = 600) ->
     """Raw-content dictionaries by language from labelled ``docs`` (text, lang).
 
     Each takes the first ``sample_chars`` characters of at most
-    ``per_language`` texts, those with the smallest hashes: a bounded, repeatable
-    sample. Rows without a text or label are left out.
+    ``per_language`` different texts, those with the smallest hashes: a bounded,
+    repeatable sample. Rows without a text or label are left out.
     """
     order = Window.partitionBy("lang").orderBy("mix", "piece")
     rows = (docs.where("lang is not null and trim(text) != ''")
             .select("lang", F.xxhash64("text").alias("mix"), F.substring("text", 1, sample_chars).alias("piece"))
+            .dropDuplicates(["lang", "mix"])
             .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).collect())
     pieces: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):

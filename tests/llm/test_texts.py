@@ -175,6 +175,13 @@ def test_languages_of_held_out_texts(documents):
     assert all(0 <= r.score <= 1 and (r.lang != "und" or r.rejected) for r in found)
 
 
+def test_copies_do_not_fill_a_language_sample(documents):
+    texts = [invented("en", random.Random(i)) for i in range(8)]
+    for copied in texts:  # one of them has the smallest hash
+        docs = documents(texts + [copied] * 20, langs=["en"] * 28)
+        assert language_id.learn(docs, per_language=8)["en"].count(b" ") > 7 * 60
+
+
 def test_no_labels_and_no_rows(documents):
     nothing = documents(["text"]).limit(0)
     assert language_id.learn(nothing) == {}
