@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanlens.llm import components, mixing, set_join, url_rules, vector_search
 
 
@@ -68,6 +69,14 @@ def test_rows_without_id_and_empty_table(spark, documents):
     assert set_join.join(documents(["a"]).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, documents):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    docs = documents([a, a, b, c, c, a, d], ids=[1, 2, 2, 3, 3, None, None])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == [(a, 1), (b, 2), (c, 3), (d, None)]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (29, 2)]
     found = dict(map(tuple, components.components(spark.createDataFrame(edges, "a long, b long")).collect()))
