@@ -12,8 +12,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import (html_text, language_id, mixing, packing, quality_rules, set_join, tables, token_counts,
-                          token_files, url_rules, vector_search)
+from loanlens.llm import (centroids, divergence, html_text, language_id, mixing, packing, quality_rules, set_join, tables,
+                          token_counts, token_files, url_rules, vector_dedup, vector_search)
 
 # Hosts and paths that the crawl may use or must leave out.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -106,3 +106,19 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
     folder = tables.new_folder(spark, "token-files")
     token_files.write(tables.read(spark, base, "documents"), folder, tokenizer("word_bpe_49k.json"))
     return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's cluster among eight, by k-means in whole numbers."""
+    return centroids.cluster(tables.read(spark, base, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far apart the sources of each language are in their word use, and the words that each overuses."""
+    return divergence.audit(tables.read(spark, base, "documents"))
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.98 or more, of which the smallest id is kept."""
+    return vector_dedup.join(tables.read(spark, base, "embeddings")).withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
