@@ -177,16 +177,20 @@ class CleanBuild:
     quarantine: DataFrame = None
 
 
-def clean_pipeline(raw: DataFrame, bounds_fn=trim_bounds_exact, persist=None, materialize=None) -> CleanBuild:
+def clean_pipeline(raw: DataFrame, bounds_fn=trim_bounds_exact, persist=None, materialize=None,
+                   order: str = "row_id", extra: tuple = ()) -> CleanBuild:
     """Raw applicants to the validated clean table plus its quarantine.
 
+    A customer's first row is the one with the smallest ``order``, which may be
+    a struct. Columns named in ``extra`` are carried along.
+
     With a storage level, the de-duplicated and the clean tables are persisted
     so the statistics passes and later readers do not repeat the shuffle.
     ``materialize`` (such as a reliable checkpoint) is applied to both first,
     which also keeps the plans of everything built on them small.
     """
-    raw = raw.select(*RAW_COLUMNS)
-    deduped = dedup_first(raw)
+    raw = raw.select(*dict.fromkeys([*RAW_COLUMNS, *extra, order]))
+    deduped = dedup_first(raw, order=order)
     if materialize is not None:
         deduped = materialize(deduped)
     if persist is not None:
@@ -197,7 +201,7 @@ def clean_pipeline(raw: DataFrame, bounds_fn=trim_bounds_exact, persist=None, ma
     trimmed, trims = trim_quantiles(filled, bounds_fn=bounds_fn)
     standardized = standardize_columns(trimmed)
     checked = standardized.withColumn("broken_rules", broken_rules())
-    clean = add_affordability(checked.filter(F.size("broken_rules") == 0)).select(*CLEAN_COLUMNS)
+    clean = add_affordability(checked.filter(F.size("broken_rules") == 0)).select(*CLEAN_COLUMNS, *extra)
     quarantine = checked.filter(F.size("broken_rules") > 0)
     if materialize is not None:
         clean = materialize(clean)

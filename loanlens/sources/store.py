@@ -57,6 +57,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return h.hexdigest()[:16]
 
 
+def location_key(path: str) -> str:
+    """A short digest of a dataset's location, whatever its files hold."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def new_version(root: str) -> str:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return posixpath.join(root, f"v={stamp}-{uuid.uuid4().hex[:8]}")
