@@ -107,7 +107,7 @@ class Block:
         return total
 
 
-def audit(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, volume: int = 1_000_000, cells: int = 4_000_000) -> DataFrame:
+def audit(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, volume: int = 100_000, cells: int = 4_000_000) -> DataFrame:
     """Distances between the sources of each language, and the terms that each source overuses.
 
     Terms are runs of letters A-Z, taken as a-z, and of characters beyond ASCII.

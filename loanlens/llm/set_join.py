@@ -10,8 +10,8 @@
    Within a group, sets are visited in an order that puts similar ones side by
    side, and relations between sets save work. An index lists the sets of each
    n-gram by position. A set without a similar predecessor probes only its
-   rarest n-grams, and of each list only the blocks whose positions still
-   allow a link. A set similar to its predecessor takes over that one's
+   rarest n-grams, and of long lists only the block of positions that still
+   allows a link. A set similar to its predecessor takes over that one's
    overlaps with all others, corrected by the n-grams in which the two differ.
 4. Links are joined into components.
 """
@@ -31,6 +31,7 @@ from loanlens.llm.tables import stored
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, near 2^64 over the golden ratio: spreads the bits of a product
 SIGNED = "<i8"
+LONG = 32  # from this length on, a list is searched by position
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -113,24 +114,70 @@ class Parts:
         return np.append(own, self._signed(grams, group - 1)) if below else own
 
 
-def shingled(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """doc_id, n_shingles, ``print`` (a 128-bit digest of the set; null if it is empty) and its signatures."""
+def shingled(docs: DataFrame, n: int) -> DataFrame:
+    """doc_id, n_shingles and ``print``, a 128-bit digest of the set; null if it is empty."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import xxhash
+
+        grams_of = Shingler(n)
+        for batch in batches:
+            sizes, prints = [], []
+            for text in batch["text"]:
+                grams = grams_of(text)
+                sizes.append(len(grams))
+                prints.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "n_shingles": sizes, "print": prints})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_shingles long, print binary")
+
+
+def short(print_: bytes) -> int:
+    """The first half of a digest as a long."""
+    return int.from_bytes(print_[:8], "big", signed=True)
+
+
+def signed(docs: DataFrame, n: int, threshold: Fraction, held: int = 1_000_000) -> DataFrame:
+    """signature and ``node``, the short digest of a set that has it.
+
+    A task combines equal signatures of about ``held`` at a time: the smallest
+    node keeps the signature, and each other one gets a new signature that it shares with
+    that node only. So a large family of near copies sends few rows per signature.
+    """
+
+    def combined(signatures: list[np.ndarray], nodes: list[int]) -> pd.DataFrame:
+        signature = np.concatenate(signatures).view(SIGNED)
+        node = np.repeat(np.array(nodes, np.int64), [len(s) for s in signatures])
+        order = np.lexsort((node, signature))
+        signature, node = signature[order], node[order]
+        first = np.ones(len(node), bool)
+        first[1:] = signature[1:] != signature[:-1]
+        hub = node[first][np.cumsum(first) - 1]
+        pairs = np.unique(np.column_stack([node, hub])[~first & (node != hub)], axis=0)
+        own = mixed(mixed(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64)).view(SIGNED)
+        return pd.DataFrame({"signature": np.concatenate([signature[first], own, own]),
+                             "node": np.concatenate([node[first], pairs[:, 0], pairs[:, 1]])})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import xxhash
 
         grams_of, parts = Shingler(n), Parts(threshold)
+        found: dict[int, np.ndarray] = {}
+        total = 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                piece = batch.iloc[at:at + 1000]
-                sets = [grams_of(text) for text in piece["text"]]
-                yield pd.DataFrame({
-                    "doc_id": piece["doc_id"].astype("Int64").array, "n_shingles": [len(s) for s in sets],
-                    "print": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                    "signatures": [parts(s).view(SIGNED) for s in sets]})
+            for text in batch["text"]:
+                grams = grams_of(text)
+                node = short(xxhash.xxh3_128_digest(grams.tobytes()))
+                if len(grams) and node not in found:
+                    found[node] = parts(grams)
+                    total += len(found[node])
+                if total > held:
+                    yield combined(list(found.values()), list(found))
+                    found, total = {}, 0
+        if found:
+            yield combined(list(found.values()), list(found))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "doc_id long, n_shingles long, print binary, signatures array<long>")
+    return docs.select("text").mapInPandas(run, "signature long, node long")
 
 
 class Index:
@@ -153,9 +200,24 @@ class Index:
         self.owner, self.position = owner[listed], position[listed]
         self.start = np.append(0, np.cumsum(np.bincount(token, minlength=len(grams))))
 
-    def holders(self, tokens: np.ndarray) -> np.ndarray:
-        """The sets that hold each of ``tokens``, one list after another."""
-        return np.concatenate([self.owner[self.start[t]:self.start[t + 1]] for t in tokens.tolist()]) if len(tokens) else self.owner[:0]
+    def holders(self, tokens: np.ndarray, most: int | None = None) -> np.ndarray:
+        """The sets that hold each of ``tokens``, one list after another.
+
+        With ``most``, ``tokens`` are a whole set, and long lists give only the block of
+        positions that a set with at most so many differences can have there.
+        """
+        lists = []
+        for place, t in enumerate(tokens.tolist()):
+            a, b = self.start[t], self.start[t + 1]
+            if most is not None and b - a > LONG:
+                low, high = np.searchsorted(self.position[a:b], (place - most, place + most + 1))
+                a, b = a + low, a + high
+            lists.append(self.owner[a:b])
+        return np.concatenate(lists) if lists else self.owner[:0]
+
+    def most(self, s: int) -> int:
+        """How many n-grams ``s`` and a set that it links to can differ in, on either side."""
+        return int(self.sizes[s] * (1 - self.threshold) / self.threshold)
 
     def may_link(self, s: int) -> bool:
         """Whether some other set shares an n-gram with ``s`` early enough for both to link.
@@ -165,7 +227,7 @@ class Index:
         each list, sorted by position, is skipped.
         """
         size = int(self.sizes[s])
-        most = int(size * (1 - self.threshold) / self.threshold)
+        most = self.most(s)
         for place, t in enumerate(self.sets[s][:int(size * (1 - self.threshold)) + 1].tolist()):
             a, b = self.start[t], self.start[t + 1]
             if b - a > 1:
@@ -174,22 +236,28 @@ class Index:
                     return True
         return False
 
+    def change(self, last: int, s: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """The n-grams that ``s`` has and lacks against ``last``, unless there are as many as in ``s``."""
+        own, other = self.sets[s], self.sets[last]
+        new, gone = np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)
+        return (new, gone) if len(new) + len(gone) < len(own) else None
+
     def overlaps(self, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set that may link, with the size of its overlap with every set."""
-        last, counts = None, None
-        for s in order.tolist():
-            if not self.may_link(s):
-                continue
-            own = self.sets[s]
-            if last is not None:
-                new, gone = np.setdiff1d(own, last, True), np.setdiff1d(last, own, True)
-            if last is None or len(new) + len(gone) >= len(own):
-                counts = np.bincount(self.holders(own), minlength=len(self.sizes))
+        """Each set that may link, with the size of its overlap with every set; it may be too small where no link is possible."""
+        candidates = filter(self.may_link, order.tolist())
+        s, change, counts = next(candidates, None), None, None
+        while s is not None:
+            following = next(candidates, None)
+            next_change = None if following is None else self.change(s, following)
+            if change is None:
+                # Full counts are needed only if the next set takes them over.
+                counts = np.bincount(self.holders(self.sets[s], self.most(s) if next_change is None else None), minlength=len(self.sizes))
             else:
+                new, gone = change
                 counts = (counts + np.bincount(self.holders(new), minlength=len(self.sizes))
                           - np.bincount(self.holders(gone), minlength=len(self.sizes)))
-            last = own
             yield s, counts
+            s, change = following, next_change
 
 
 def linked(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
@@ -221,15 +289,13 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
     doc_id gets the component of its copies, if any. ``volume`` bounds the
     n-grams of a group, unless a single set is larger.
     """
-    shingles = stored(shingled(docs, n, threshold), "shingles")
+    shingles = stored(shingled(docs, n), "shingles")
     sets = stored(shingles.where("print is not null and doc_id is not null").groupBy("print").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"),
-        F.min_by("signatures", "doc_id").alias("signatures")), "sets")
-    signed = sets.select("set_id", F.explode("signatures").alias("signature"))
-    hub = F.min("set_id").over(Window.partitionBy("signature"))
-    edges = signed.select(F.col("set_id").alias("a"), hub.alias("b"))
-    families = components(edges)
-    members = stored(families.join(sets.select("set_id", "copies", "size"), families["node"] == F.col("set_id")).select(
+        F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")), "sets")
+    hub = F.min("node").over(Window.partitionBy("signature"))
+    families = components(signed(docs.where("doc_id is not null"), n, threshold).select(F.col("node").alias("a"), hub.alias("b")))
+    node = F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("long")
+    members = stored(families.join(sets.withColumn("node", node), "node").select(
         "set_id", F.col("component").alias("family"), "copies", "size"), "families")
 
     sizes = members.groupBy("family").agg(F.sum("size").alias("volume"))
