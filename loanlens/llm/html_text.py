@@ -3,7 +3,8 @@
 Markup is stripped so that each block element gives one line. Summed over a
 sliding window of lines, text length surges where the article begins and dives
 where it ends. Elements that never hold article text (menus, forms, scripts,
-adverts, comments and the like) are dropped beforehand. Where the page marks
+adverts, comments and the like) are dropped beforehand, unless they wrap the
+article. Where the page marks
 its article, the text between surge and dive is widened to that element, so
 short paragraphs at its ends are kept. Elsewhere the article runs from the first
 surge to the last dive, since lists and short lines may lie between long
@@ -34,6 +35,9 @@ DROPPED_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                  "cookie", "cookies", "disclaimer", "footer", "menu", "modal", "nav", "navbar", "navigation",
                  "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
                  "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+COMMENTS = {"comment", "comments"}
+# First words of class names that say what a page has or lacks, such as has-sidebar.
+STATES = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 ARTICLE = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "ruby", "rt", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -44,6 +48,41 @@ TEXT = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figcaption", "ca
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
+def unlinked_text(page: str, tags: list[re.Match]) -> tuple[dict[int, int], int]:
+    """How many characters outside links each element holds, by the number of its opening tag, and the whole page."""
+    total, at, linked = 0, 0, False
+    before, held, opened = [], {}, {}
+    for i, tag in enumerate(tags):
+        total += 0 if linked else len(page[at:tag.start()].strip())
+        at = tag.end()
+        before.append(total)
+        name = (tag[3] or "").lower()
+        if name == "a":
+            linked = not tag[2]
+        elif name and not tag[2]:
+            opened.setdefault(name, []).append(i)
+        elif opened.get(name):
+            start = opened[name].pop()
+            held[start] = total - before[start]
+    total += len(page[at:].strip())
+    held.update({i: total - before[i] for left in opened.values() for i in left})
+    return held, total
+
+
+def is_dropped(name: str, attributes: str, most_text: bool, in_article: bool) -> bool:
+    """Whether an element holds no article text, by its name and its class, id and role.
+
+    Forms and elements named like a page part stay if they hold most of the page's text: they wrap the article.
+    """
+    named = [re.split(r"[_-]+", word) for m in NAMES.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().split()]
+    words = {part for parts in named if parts[0] not in STATES for part in parts}
+    if name in {"html", "body"}:
+        return False
+    if words & COMMENTS or name in DROPPED - {"form"} or name == "header" and not in_article:
+        return True
+    return name not in ARTICLE and not most_text and (name == "form" or bool(words & DROPPED_NAMES))
+
+
 def lines_of(page: str) -> list[tuple[str, int, str]]:
     """Lines of text outside dropped elements.
 
@@ -69,7 +108,9 @@ def lines_of(page: str) -> list[tuple[str, int, str]]:
         held.clear()
         plain = False
 
-    for tag in MARKUP.finditer(page):
+    tags = list(MARKUP.finditer(page))
+    unlinked, total = unlinked_text(page, tags)
+    for i, tag in enumerate(tags):
         if not dropped:
             hold(page[at:tag.start()])
         at = tag.end()
@@ -85,8 +126,7 @@ def lines_of(page: str) -> list[tuple[str, int, str]]:
         if name == "br":
             held.append(" ")
         if not closing and name not in VOID and not tag[4].endswith("/"):
-            words = {w for m in NAMES.finditer(tag[4]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            if name in DROPPED or name == "header" and not article or words & DROPPED_NAMES and name not in ARTICLE | {"html", "body"}:
+            if is_dropped(name, tag[4], 2 * unlinked.get(i, 0) > total, bool(article)):
                 if name not in INLINE:
                     close_line()
                 dropped, depth = name, 1

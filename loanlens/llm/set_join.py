@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import components
-from loanlens.llm.tables import stored
+from loanlens.llm.tables import release_shuffles, stored
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, near 2^64 over the golden ratio: spreads the bits of a product
 SIGNED = "<i8"
@@ -293,7 +293,10 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
     sets = stored(shingles.where("print is not null and doc_id is not null").groupBy("print").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")), "sets")
     hub = F.min("node").over(Window.partitionBy("signature"))
-    families = components(signed(docs.where("doc_id is not null"), n, threshold).select(F.col("node").alias("a"), hub.alias("b")))
+    edges = stored(signed(docs.where("doc_id is not null"), n, threshold).select(F.col("node").alias("a"), hub.alias("b"))
+                   .where("a != b").distinct(), "families")
+    release_shuffles(docs.sparkSession)
+    families = components(edges)
     node = F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("long")
     members = stored(families.join(sets.withColumn("node", node), "node").select(
         "set_id", F.col("component").alias("family"), "copies", "size"), "families")
@@ -333,6 +336,7 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
 
     found = stored(texts.select("family", "pair.i", "pair.j", "block", "set_id", "copies", "text")
                    .groupBy("family", "i", "j").applyInPandas(links, "a long, b long, links long"), "links")
+    release_shuffles(docs.sparkSession)
     groups = components(found)
     degrees = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     final = sets.select("print", "set_id", "copies").join(groups, F.col("set_id") == F.col("node"), "left").join(

@@ -6,6 +6,7 @@ session, so a lost executor costs a re-read, never a recomputation.
 
 from __future__ import annotations
 
+import gc
 import posixpath
 import uuid
 
@@ -31,6 +32,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver has collected the garbage of their plans, which
+    may otherwise be long after a large step. Call it when its result is stored.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct ``row``, so that added columns never clash with them."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")

@@ -136,6 +136,20 @@ def test_main_text():
     assert found == "\n".join(f"{body} {i}" for i in range(6))
 
 
+def test_elements_around_the_article_stay_and_comments_go():
+    text = "Long words of an article that goes on. " * 6
+    p, kept = f"<p>{text}</p>", text.strip()
+    for page, blocks in (
+            (f"<form id=page><h1>Title</h1>{p * 3}</form>", ["Title", kept, kept, kept]),
+            (f"<form><article>{p}</article></form><form>Your name <input></form>", [kept]),
+            (f"<div class='page has-sidebar no-comments'><article>{p}</article></div><div class=sidebar>Older posts</div>", [kept]),
+            (f"<div class=widget><main>{p * 2}</main></div>", [kept, kept]),
+            (f"<article>{p}</article><article class='comment'>{p * 4}</article>", [kept]),
+            (f"<div class=comments>{p * 9}</div><div>{p}</div>", [kept]),
+            (f"<form>{p[:40]}</p></form>{p * 2}", [kept, kept])):
+        assert html_text.main_text(page) == "\n".join(blocks), page
+
+
 def test_main_text_without_an_article_element_is_whole():
     long = [f"{i} " + "word " * 40 + "end." for i in range(6)]
     p = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
