@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import posixpath
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -74,6 +75,14 @@ class BoostedTierModel:
         out = normalised_prediction(data, raw, self.features)
         return out.drop("_fv", *raw)
 
+    def split_points(self) -> dict[str, list[float]]:
+        """The values at which any tree splits each feature; a value equal to one goes left."""
+        points: dict[str, set[float]] = {}
+        for m in self.models.values():
+            for index, value in re.findall(r"If \(feature (\d+) <= (\S+)\)", m.toDebugString):
+                points.setdefault(self.features[int(index)], set()).add(float(value))
+        return {f: sorted(values) for f, values in points.items()}
+
     def importances(self) -> dict:
         """Mean of the three models' normalised split-gain importances, renormalised."""
         totals = {f: 0.0 for f in self.features}

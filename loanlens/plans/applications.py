@@ -58,9 +58,12 @@ def encode_status(c: Column, vocabulary: list[str]) -> Column:
 
 def with_status_code(df: DataFrame, vocabulary: list[str], status: str = "employment_status",
                      out: str = "employment_encoded") -> DataFrame:
-    """Add the status code column by a join with the table of codes; unknown values give null."""
-    codes = df.sparkSession.createDataFrame(list(zip(vocabulary, range(len(vocabulary)))),
-                                            f"_status string, {out} int")
+    """Add the status code column by a join with the table of codes; unknown values give null.
+
+    The codes are part of the plan, so Spark knows their size and broadcasts them if they are few.
+    """
+    names = F.array(*map(F.lit, vocabulary)).cast("array<string>")
+    codes = df.sparkSession.range(1).select(F.posexplode(names).alias(out, "_status"))
     return df.join(codes, df[status] == codes["_status"], "left").drop("_status")
 
 

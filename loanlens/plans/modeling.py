@@ -3,8 +3,7 @@
 Feature table, stratified split and folds, SMOTE balancing, the boosted tier
 model (fitted once, saved with its feature order and status encoding, then
 loaded by every scorer), its importances and evaluation, a comparison of three
-learners, cross-validation, and k-means segments of the standardized risk
-columns.
+learners, cross-validation, and the k-means fits behind the customer segments.
 """
 
 from __future__ import annotations
@@ -127,8 +126,10 @@ def balanced_training(spark: SparkSession, base: str) -> DataFrame:
             train, _ = training_rows(spark, base)
             train = train.filter(complete(FEATURES)).persist()
             ensure_checkpoint_dir(spark)
-            _BALANCED[key] = smote(train, FEATURES, INT_FEATURES, seed=SEED).checkpoint(eager=True)
-            train.unpersist()
+            held = [train]
+            _BALANCED[key] = smote(train, FEATURES, INT_FEATURES, seed=SEED, held=held).checkpoint(eager=True)
+            for table in held:
+                table.unpersist()
         return _BALANCED[key]
 
 
@@ -190,7 +191,8 @@ def _evaluation_rows(scored: DataFrame) -> dict:
     keyed = scored.withColumn("_m", F.lit("m"))
     rep = {r["class_label"]: r for r in E.classification_report(keyed, ["_m"]).collect()}
     acc = E.accuracy_pct(keyed, ["_m"]).first()
-    auc = E.auc_macro(E.auc_per_class(keyed, ["_m"]), ["_m"]).first()["auc_macro"]
+    auc = E.auc_macro(E.auc_per_class(keyed.filter(F.col("prediction").isNotNull()), ["_m"]), ["_m"]).first()
+    auc = auc and auc["auc_macro"]
     out = {"accuracy_pct": acc["accuracy_pct"], "macro_f1": rep["macro avg"]["f1"],
            "weighted_f1": rep["weighted avg"]["f1"], "auc_macro": auc}
     for name in E.CLASS_NAMES:
@@ -205,7 +207,7 @@ def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     balanced training rows and compared on the same test rows."""
     balanced = balanced_training(spark, base)
     _, test = training_rows(spark, base)
-    test = test.filter(complete(FEATURES)).persist()
+    test = test.persist()    # rows with a null feature stay: they have no prediction, which counts as a wrong one
     zs = [f"z_{c}" for c in FEATURES]
     z_train = zscore_columns(balanced, FEATURES)
     z_test = zscore_columns(test, FEATURES, fit=balanced)
@@ -271,13 +273,12 @@ def model_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Split sizes, balanced size, hold-out and cross-validated AUC, accuracy,
     per-class precision and recall, weighted F1."""
     train, test = training_rows(spark, base)
-    counts = train.groupBy("label").count().collect()
     scored = risk_model(spark, base).transform(test)
-    ev = _evaluation_rows(scored.filter(F.col("prediction").isNotNull()))
+    ev = _evaluation_rows(scored)
     aucs = _cv(spark, base)
     mean = sum(aucs) / len(aucs)
     rows = [("train_rows", float(train.count())), ("test_rows", float(test.count())),
-            ("train_rows_balanced", float(3 * max(r["count"] for r in counts))),
+            ("train_rows_balanced", float(balanced_training(spark, base).count())),
             ("auc_macro", ev["auc_macro"]), ("cv_auc_mean", mean),
             ("cv_auc_sd", math.sqrt(sum((a - mean) ** 2 for a in aucs) / len(aucs))),
             ("accuracy_pct", ev["accuracy_pct"])]
@@ -365,31 +366,15 @@ def kmeans_elbow(spark: SparkSession, base: str, ks=range(2, 9), starts: int = 1
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
-def segments(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+def find_segments(spark: SparkSession, base: str, k: int) -> DataFrame:
     """(row_id, cluster): best-of-ten k-means, clusters numbered by ascending
-    centroid z_credit_score."""
-    data = _z_vectors(spark, base).persist()
-    _, _, model = _kmeans_best(data, k)
+    centroid z_credit_score. Fewer distinct rows than ``k`` give fewer clusters."""
+    data = _z_vectors(spark, base)
+    if data.isEmpty():
+        return spark.createDataFrame([], "row_id long, cluster int")
+    _, _, model = _kmeans_best(data.persist(), k)
+    data.unpersist()
     centres = model.clusterCenters()
-    order = sorted(range(k), key=lambda i: (float(centres[i][0]), i))
+    order = sorted(range(len(centres)), key=lambda i: (float(centres[i][0]), i))
     renumber = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    out = model.transform(data).select("row_id", F.element_at(renumber, F.col("prediction")).cast("int")
-                                       .alias("cluster"))
-    return out
-
-
-def kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
-    """Three customer segments on the standardized risk columns."""
-    return segments(spark, base)
-
-
-def cluster_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Size and mean unscaled risk columns and tier code of each segment."""
-    from loanlens.functions.exprs import round_half_even
-    joined = clean_table(spark, base).join(segments(spark, base), "row_id")
-    return joined.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[round_half_even(F.avg(c), 2).alias(f"avg_{c}") for c in RISK6],
-        round_half_even(F.avg("risk_score_numeric"), 2).alias("avg_risk_score"))
-
-
+    return model.transform(data).select("row_id", F.element_at(renumber, F.col("prediction")).cast("int").alias("cluster"))

@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_rows
 
 PLAN_MODULES = ["plans.quality", "plans.reports", "plans.evaluation", "plans.applications", "plans.profiling",
-                "plans.hypothesis", "plans.modeling", "plans.storage", "streaming.volume_stream"]
+                "plans.hypothesis", "plans.modeling", "plans.monitoring", "plans.storage", "streaming.volume_stream"]
 
 
 def _pairs():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import resample as R
 from loanlens.operators.models import fit_boosted
-from loanlens.plans import ingest, modeling, profiling, quality
+from loanlens.plans import ingest, modeling, profiling, quality, segments
 from loanlens.plans.applications import latest_applications
 from loanlens.plans.common import clean_table
 from loanlens.sources import csv_ingest as CI
@@ -145,7 +145,7 @@ def test_csv_ingest_matches_python_parser(spark, small_dir):
 
 
 def test_kmeans_segments_are_stable(spark, small_dir):
-    seg = modeling.kmeans_segments(spark, small_dir).toPandas()
+    seg = segments.kmeans_segments(spark, small_dir).toPandas()
     z = profiling.zscore_features(spark, small_dir).toPandas().merge(seg, on="row_id")
     cols = [c for c in z.columns if c.startswith("z_")]
     centres = z.groupby("cluster")[cols].mean()
