@@ -13,7 +13,7 @@ from loanlens.functions import exprs as X
 from loanlens.functions.policy import flags_array, risk_factor_columns
 from loanlens.plans.common import clean_table, with_clean
 from loanlens.session import work_path
-from loanlens.sources import store
+from loanlens.sources import buckets, store
 from loanlens.sources.tables import APPLICATION_SCHEMA, read_applications, table_path
 
 APPLICATION_COLUMNS = [f.name for f in APPLICATION_SCHEMA.fields]
@@ -237,18 +237,13 @@ WHERE l.credit_score IS NOT NULL AND l.credit_utilization IS NOT NULL AND NOT is
 
 # ------------------------------------------------------------ latest-request table
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the latest-per-id table: a row replaces an id's row
-    only if it brings a later received_at. Idempotent and order-free."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_id(rows)
+def upsert_batch(spark: SparkSession, root: str, batch: DataFrame) -> list[int]:
+    """Merge one batch into the stored table under ``root``; returns the buckets rewritten.
 
-
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame) -> str:
-    """Merge one batch into the stored table under ``root`` as a new version."""
-    prev = store.latest_committed(spark, root)
-    current = spark.read.schema(APPLICATION_SCHEMA).parquet(prev) if prev else None
-    return store.write_parquet(merge_latest(current, batch.select(*APPLICATION_COLUMNS)), store.new_version(root))
+    A row replaces an id's row only if it brings a later received_at, so batches
+    may come in any order and more than once.
+    """
+    return buckets.merge(spark, root, batch.select(*APPLICATION_COLUMNS), "application_id", latest_per_id)
 
 
 def upsert_latest_applications(spark: SparkSession, base: str) -> DataFrame:
@@ -262,8 +257,8 @@ def upsert_latest_applications(spark: SparkSession, base: str) -> DataFrame:
     for start in months:
         batch = apps.filter(F.date_trunc("month", "received_at") == F.lit(start))
         upsert_batch(spark, root, batch)
-    final = store.latest_committed(spark, root)
-    return spark.read.schema(APPLICATION_SCHEMA).parquet(final)
+    final = buckets.read(spark, root)
+    return apps.limit(0) if final is None else final.select(*APPLICATION_COLUMNS)
 
 
 UPSERT_LATEST_APPLICATIONS_SQL = f"""

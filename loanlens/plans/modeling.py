@@ -187,7 +187,8 @@ def feature_importance(spark: SparkSession, base: str, top: int = 5) -> DataFram
                                  "feature string, importance double, rank int")
 
 
-def _evaluation_rows(scored: DataFrame) -> dict:
+def evaluation_rows(scored: DataFrame) -> dict:
+    """Every metric of one model's scored rows by name; a row without a prediction counts as a wrong one."""
     keyed = scored.withColumn("_m", F.lit("m"))
     rep = {r["class_label"]: r for r in E.classification_report(keyed, ["_m"]).collect()}
     acc = E.accuracy_pct(keyed, ["_m"]).first()
@@ -226,7 +227,7 @@ def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         for name, scored in pool.map(lambda f: f(), (logistic, forest, boosted)):
-            results[name] = _evaluation_rows(scored)
+            results[name] = evaluation_rows(scored)
     test.unpersist()
     rows = [(m, k, None if v is None else float(v)) for m, vals in results.items() for k, v in vals.items()]
     return spark.createDataFrame(rows, "model_name string, metric string, value double")
@@ -274,7 +275,7 @@ def model_scorecard(spark: SparkSession, base: str) -> DataFrame:
     per-class precision and recall, weighted F1."""
     train, test = training_rows(spark, base)
     scored = risk_model(spark, base).transform(test)
-    ev = _evaluation_rows(scored)
+    ev = evaluation_rows(scored)
     aucs = _cv(spark, base)
     mean = sum(aucs) / len(aucs)
     rows = [("train_rows", float(train.count())), ("test_rows", float(test.count())),
