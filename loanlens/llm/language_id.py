@@ -32,15 +32,21 @@ def letters(text: str) -> bytes:
 def learn(docs: DataFrame, per_language: int = 160, sample_chars: int = 600) -> dict[str, bytes]:
     """Raw-content dictionaries by language from labelled ``docs`` (text, lang).
 
-    Each takes the first ``sample_chars`` characters of at most
-    ``per_language`` different texts, those with the smallest hashes: a bounded,
-    repeatable sample. Rows without a text or label are left out.
+    Each holds one passage of at most ``sample_chars`` characters, from anywhere
+    in the text, of at most ``per_language`` different texts, those with the
+    smallest hashes: a bounded, repeatable sample. Rows without a text or label
+    are left out.
     """
-    order = Window.partitionBy("lang").orderBy("mix", "piece")
-    rows = (docs.where("lang is not null and trim(text) != ''")
-            .select("lang", F.xxhash64("text").alias("mix"), F.substring("text", 1, sample_chars).alias("piece"))
-            .dropDuplicates(["lang", "mix"])
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).collect())
+    labelled = docs.where("lang is not null and trim(text) != ''").select("text", "lang", F.xxhash64("text").alias("mix"))
+    # Only hashes below a share that holds some four times the sample are shuffled, so no language fills a task.
+    # The shares are one row per language, as the result is.
+    shares = labelled.groupBy("lang").agg((4 * per_language / F.approx_count_distinct("mix")).alias("share"))
+    length = F.lit(sample_chars)
+    start = F.pmod("mix", F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
+    rows = (labelled.join(F.broadcast(shares), "lang").where(F.col("mix") / 2.0 ** 64 + 0.5 <= F.col("share"))
+            .select("lang", "mix", F.col("text").substr(start, length).alias("piece")).dropDuplicates(["lang", "mix"])
+            .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("mix")))
+            .where(F.col("n") <= per_language).collect())
     pieces: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):
         pieces.setdefault(row["lang"], []).append(row["piece"])

@@ -60,7 +60,7 @@ def raked(sums: np.ndarray, row_share: np.ndarray, column_share: np.ndarray, tol
 
 
 def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: dict | None = None,
-        topic_targets: dict | None = None, tolerance: float = 1e-3, most_rounds: int = 200) -> Mix:
+        topic_targets: dict | None = None, tolerance: float = 1e-3) -> Mix:
     """Rake ``rows`` (source, lang, topic, tokens) and scale the weights to keep the share ``keep`` of all tokens.
 
     Targets are each value's share of tokens to the power ``temper``, which
@@ -132,7 +132,7 @@ def fit(rows: DataFrame, keep: float = 0.5, temper: float = 0.7, lang_targets: d
             now[at[l, t]] = tokens
         errors.append(max(gap(now.sum(1), lang_share), gap(now.sum(0), topic_share)))
         by_lang, by_topic = raked(now, lang_share, topic_share, tolerance / 10)
-        if settled(errors, tolerance) or len(errors) > most_rounds:
+        if settled(errors, tolerance):
             break
         factor *= np.outer(by_lang, by_topic)
 
