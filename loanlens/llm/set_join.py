@@ -5,8 +5,10 @@
    can differ in. Linked sets thus agree in at least one whole part. Sets that
    agree in one form families, which a few unlucky neighbours may join but no
    link leaves. Most documents have no family and are done.
-3. Families are joined exactly, in groups of bounded size: small ones share a
-   group, large ones are cut into blocks, and every pair of blocks meets once.
+3. Large families lose the sets that hold too many n-grams found in no other
+   set to link to any. The rest is joined exactly, in groups of bounded size:
+   small families share a group, large ones are cut into blocks, and every pair
+   of blocks meets once.
    Within a group, sets are visited in an order that puts similar ones side by
    side, and relations between sets save work. An index lists the sets of each
    n-gram by position. A set without a similar predecessor probes only its
@@ -180,6 +182,25 @@ def signed(docs: DataFrame, n: int, threshold: Fraction, held: int = 1_000_000)
     return docs.select("text").mapInPandas(run, "signature long, node long")
 
 
+def unshared(docs: DataFrame, n: int) -> DataFrame:
+    """``node``, the short digest of a set, and ``alone``: how many of its n-grams no other set of ``docs`` has."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import xxhash
+
+        grams_of = Shingler(n)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                sets = [grams_of(text) for text in batch["text"].iloc[at:at + 500]]
+                nodes = np.array([short(xxhash.xxh3_128_digest(grams.tobytes())) for grams in sets], np.int64)
+                yield pd.DataFrame({"gram": np.concatenate(sets).view(SIGNED),
+                                    "node": np.repeat(nodes, [len(grams) for grams in sets])})
+
+    grams = docs.select("text").mapInPandas(run, "gram long, node long")
+    return (grams.groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+            .groupBy("node").agg(F.count("*").alias("alone")))
+
+
 class Index:
     """The n-grams of a group's sets, numbered from rare to common, with the sets that hold each."""
 
@@ -299,7 +320,16 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
     families = components(edges)
     node = F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("long")
     members = stored(families.join(sets.withColumn("node", node), "node").select(
-        "set_id", F.col("component").alias("family"), "copies", "size"), "families")
+        "set_id", "node", F.col("component").alias("family"), "copies", "size"), "families")
+    # Passages that many texts share chain them into large families. There, a set links only if others have enough of its n-grams.
+    large = members.join(members.groupBy("family").agg(F.sum("size").alias("volume")).where(F.col("volume") > volume), "family")
+    ids = large.select(F.col("set_id").alias("doc_id")).distinct()
+    alone = unshared(docs.select(F.col("doc_id").cast("long"), "text").join(ids.hint("merge"), "doc_id", "left_semi"), n)
+    lone = stored(large.join(alone, "node").where(
+        F.col("alone") * threshold.denominator > F.col("size") * (threshold.denominator - threshold.numerator)).select("node"),
+        "lone-sets")
+    members = members.join(lone, "node", "left_anti")
+    release_shuffles(docs.sparkSession)
 
     sizes = members.groupBy("family").agg(F.sum("size").alias("volume"))
     total = sizes.agg(F.sum("volume")).first()[0] or 0

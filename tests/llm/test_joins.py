@@ -63,6 +63,11 @@ def test_parts_miss_no_pair():
             assert len(np.intersect1d(parts(grams), parts(other))) or np.array_equal(grams, other)
 
 
+def test_ngrams_of_one_set_only(documents):
+    docs = documents(["a b c d", "b c d e", "a b c d", None, "x"])
+    assert sorted(r.alone for r in set_join.unshared(docs, 2).collect()) == [1, 1, 1]  # "a b", "d e" and "x"
+
+
 def test_rows_without_id_and_empty_table(spark, documents):
     rows = set_join.join(documents(["a b c", "a b c", "x y"], ids=[5, None, None])).collect()
     assert sorted((r.component_id or 0) for r in rows) == [0, 5, 5]
