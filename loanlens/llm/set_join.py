@@ -6,7 +6,8 @@
    agree in one form families, which a few unlucky neighbours may join but no
    link leaves. Most documents have no family and are done.
 3. Large families lose the sets that hold too many n-grams found in no other
-   set to link to any. The rest is joined exactly, in groups of bounded size:
+   set to link to any, and are split into what still belongs together. The rest
+   is joined exactly, in groups of bounded size:
    small families share a group, large ones are cut into blocks, and every pair
    of blocks meets once.
    Within a group, sets are visited in an order that puts similar ones side by
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import components
-from loanlens.llm.tables import release_shuffles, stored
+from loanlens.llm.tables import stored
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, near 2^64 over the golden ratio: spreads the bits of a product
 SIGNED = "<i8"
@@ -201,6 +202,40 @@ def unshared(docs: DataFrame, n: int) -> DataFrame:
             .groupBy("node").agg(F.count("*").alias("alone")))
 
 
+def neighbours(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """Pairs ``a`` and ``b`` of short digests that connect all sets with a common signature."""
+    hub = F.min("node").over(Window.partitionBy("signature"))
+    return stored(signed(docs, n, threshold).select(F.col("node").alias("a"), hub.alias("b")).where("a != b").distinct(),
+                  "neighbours")
+
+
+def without_lone_sets(docs: DataFrame, members: DataFrame, n: int, threshold: Fraction, volume: int) -> DataFrame:
+    """``members`` (set_id, node, family, copies, size), with families of more than ``volume`` n-grams split up.
+
+    Passages that many texts share chain them into large families. There, a set
+    links only if others have enough of its n-grams. The sets that cannot link leave,
+    and what they held together falls apart into smaller families. As that can
+    leave further sets alone, it is repeated while it at least halves the large families.
+    """
+    before = None
+    while True:
+        sizes = members.groupBy("family").agg(F.sum("size").alias("volume")).where(F.col("volume") > volume)
+        large = stored(members.join(sizes.select("family"), "family"), "large-families")
+        now = large.agg(F.sum("size")).first()[0] or 0
+        if now == 0 or before is not None and 2 * now > before:
+            return members
+        before = now
+        # Shuffled by merge joins at every size: how many sets there are follows the corpus.
+        texts = docs.join(large.select(F.col("set_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+        most = F.col("size") * (threshold.denominator - threshold.numerator)
+        social = stored(large.join(unshared(texts, n), "node", "left").where(
+            F.coalesce("alone", F.lit(0)) * threshold.denominator <= most).select(large.columns), "social-sets")
+        texts = docs.join(social.select(F.col("set_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+        split = components(neighbours(texts, n, threshold)).select("node", F.col("component").alias("family"))
+        members = stored(members.join(sizes.select("family"), "family", "left_anti").select(members.columns).unionByName(
+            social.drop("family").join(split, "node").select(members.columns)), "families")
+
+
 class Index:
     """The n-grams of a group's sets, numbered from rare to common, with the sets that hold each."""
 
@@ -313,23 +348,11 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
     shingles = stored(shingled(docs, n), "shingles")
     sets = stored(shingles.where("print is not null and doc_id is not null").groupBy("print").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")), "sets")
-    hub = F.min("node").over(Window.partitionBy("signature"))
-    edges = stored(signed(docs.where("doc_id is not null"), n, threshold).select(F.col("node").alias("a"), hub.alias("b"))
-                   .where("a != b").distinct(), "families")
-    release_shuffles(docs.sparkSession)
-    families = components(edges)
     node = F.conv(F.hex(F.substring("print", 1, 8)), 16, -10).cast("long")
+    families = components(neighbours(docs.where("doc_id is not null"), n, threshold))
     members = stored(families.join(sets.withColumn("node", node), "node").select(
         "set_id", "node", F.col("component").alias("family"), "copies", "size"), "families")
-    # Passages that many texts share chain them into large families. There, a set links only if others have enough of its n-grams.
-    large = members.join(members.groupBy("family").agg(F.sum("size").alias("volume")).where(F.col("volume") > volume), "family")
-    ids = large.select(F.col("set_id").alias("doc_id")).distinct()
-    alone = unshared(docs.select(F.col("doc_id").cast("long"), "text").join(ids.hint("merge"), "doc_id", "left_semi"), n)
-    lone = stored(large.join(alone, "node").where(
-        F.col("alone") * threshold.denominator > F.col("size") * (threshold.denominator - threshold.numerator)).select("node"),
-        "lone-sets")
-    members = members.join(lone, "node", "left_anti")
-    release_shuffles(docs.sparkSession)
+    members = without_lone_sets(docs.select(F.col("doc_id").cast("long"), "text"), members, n, threshold, volume)
 
     sizes = members.groupBy("family").agg(F.sum("size").alias("volume"))
     total = sizes.agg(F.sum("volume")).first()[0] or 0
@@ -366,7 +389,6 @@ def join(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5), volu
 
     found = stored(texts.select("family", "pair.i", "pair.j", "block", "set_id", "copies", "text")
                    .groupBy("family", "i", "j").applyInPandas(links, "a long, b long, links long"), "links")
-    release_shuffles(docs.sparkSession)
     groups = components(found)
     degrees = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     final = sets.select("print", "set_id", "copies").join(groups, F.col("set_id") == F.col("node"), "left").join(

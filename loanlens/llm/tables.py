@@ -6,7 +6,6 @@ session, so a lost executor costs a re-read, never a recomputation.
 
 from __future__ import annotations
 
-import gc
 import posixpath
 import uuid
 
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 from loanlens.session import work_path
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(base, f"{name}.parquet"))
@@ -26,20 +27,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df``, computed once, written as Parquet and read back."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
+    """``df``, computed once, written as Parquet and read back.
 
-    It does so once the driver has collected the garbage of their plans, which
-    may otherwise be long after a large step. Call it when its result is stored.
+    Spark deletes the shuffle files behind it as soon as it is written, since nothing
+    reads them again. They would otherwise fill the executors' disks until the job ends.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_row(df: DataFrame) -> Column:
