@@ -52,6 +52,17 @@ def test_every_link_is_found(documents, n, p, q, volume):
     assert sorted(map(tuple, found)) == groups_by_brute_force(texts, n, p, q)
 
 
+def test_only_texts_that_share_enough_are_compared(documents):
+    """Made-up texts: ten with a passage in common, and one of them twice with a word added."""
+    passage = [f"p{i}" for i in range(40)]
+    texts = [" ".join([f"w{i}-{k}" for k in range(100)] + passage) for i in range(10)]
+    docs = documents([*texts, texts[0] + " more"]).select("doc_id", "text")
+    sets = set_join.shingled(docs, 5).selectExpr(
+        "doc_id set_id", "cast(conv(hex(substring(print, 1, 8)), 16, -10) as long) node", "n_shingles size")
+    found = set_join.sociable(docs, sets, 5, Fraction(4, 5))
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 11]
+
+
 def test_parts_miss_no_pair():
     rnd, parts = np.random.default_rng(0), set_join.Parts(Fraction(4, 5))
     for size in [*range(5, 60), 200, 1000]:
