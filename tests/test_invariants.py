@@ -212,6 +212,14 @@ def test_stream_restart_with_out_of_order_files(spark, small_dir):
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
 
 
+def test_balanced_rows_leave_their_history_behind(spark):
+    """Plans that hold each search's plan several times over once filled the driver's memory."""
+    rows = [(i, int(i % 4 == 0), float(i * 7919 % 1000), float(i * 104729 % 997)) for i in range(600)]
+    df = spark.createDataFrame(rows, "row_id long, label int, income double, loan_amount double")
+    plan = R.smote(df, ["income", "loan_amount"], [], seed=3)._jdf.queryExecution().toString()
+    assert "InMemoryRelation" not in plan and len(plan) < 100_000
+
+
 def test_smote_with_a_large_group_of_copies(spark):
     rng = np.random.default_rng(9)
     rows = [(i, 0, float(rng.normal(50000, 9000)), float(rng.uniform(5000, 150000))) for i in range(400)]
