@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from loanlens.operators import quantiles as Q
 from loanlens.operators.ranks import value_ranks
+from loanlens.plans import modeling
 
 values = st.lists(st.integers(min_value=-50, max_value=50).map(lambda v: v / 4.0), min_size=1, max_size=400)
 probs = st.lists(st.floats(min_value=0.0, max_value=1.0), min_size=1, max_size=3, unique=True)
@@ -31,3 +32,18 @@ def test_mid_ranks_property(spark, vals):
     want = pd.Series(vals).rank(method="average")
     for v, r in zip(vals, want):
         assert got[v] == pytest.approx(r)
+
+
+def test_segment_fits_start_at_stored_rows(spark, small_dir, monkeypatch):
+    """Steps that decode persisted rows, or carry the cleaning's plan along, took most of the time."""
+    given = []
+
+    def stop(data, k):
+        given.append(data)
+        raise LookupError
+
+    monkeypatch.setattr(modeling, "_kmeans_best", stop)
+    with pytest.raises(LookupError):
+        modeling.find_segments(spark, small_dir, 3)
+    level, plan = given[0].storageLevel, given[0]._jdf.queryExecution().toString()
+    assert not (level.useMemory or level.useDisk) and "FileScan" not in plan
