@@ -59,6 +59,21 @@ def test_smote_neighbours_against_brute_force(spark):
         assert np.all(np.isfinite([s[f] for f in feats])) and parent is not None
 
 
+def test_neighbours_are_exact_in_crowded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(R, "PART_ROWS", 60)
+    rng = np.random.default_rng(4)
+    # made up for the test: half of the rows share one income, so a few tiles hold most of them
+    x = np.column_stack([np.where(np.arange(500) % 2, 42000.0, rng.normal(50000, 15000, 500)), rng.uniform(5000, 9000, 500),
+                         rng.integers(300, 850, 500)])
+    df = spark.createDataFrame([(f"C{i:03}", 1, *map(float, row)) for i, row in enumerate(x)],
+                               "row_id string, label int, income double, loan_amount double, credit_score double")
+    found = R.nearest_neighbours(df, ["income", "loan_amount", "credit_score"], cell_rows=10).toPandas()
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(2))
+    np.fill_diagonal(apart, np.inf)
+    expected = {(f"C{i:03}", rank, f"C{j:03}") for i, row in enumerate(apart) for rank, j in enumerate(np.argsort(row, kind="stable")[:5])}
+    assert set(zip(found.row_id, found.nb_rank, found.nb_key)) == expected and len(found) == 2500
+
+
 def test_segment_points_bounded_and_repeatable(spark, small_dir):
     pts = profiling.segment_points(spark, small_dir, k=50).toPandas()
     assert pts.groupby("risk_label").size().max() <= 50
