@@ -4,6 +4,7 @@ cartesian products."""
 
 import pytest
 
+from loanlens.operators.models import ready_for_fits
 from loanlens.plans import applications, evaluation, quality, reports
 
 
@@ -34,3 +35,7 @@ def test_portfolio_position_broadcasts_only_the_quadrant_table(spark, sf_dir):
 def test_no_cartesian_products(spark, sf_dir, query):
     plan = _plan(query(spark, sf_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_fits_spread_large_tables_over_tasks(spark):
+    assert ready_for_fits(spark.range(900_000)).rdd.getNumPartitions() == 4
