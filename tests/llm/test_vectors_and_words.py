@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from loanlens.llm import centroids, divergence, vector_dedup
+from loanlens.llm import centroids, divergence, tables, vector_dedup
 
 ODD = [None, [], [0.5] * 63, [float("nan")] * 64, [None] * 64, [float("inf")] * 64]
 
@@ -130,6 +130,29 @@ def test_every_similar_pair_of_vectors_links(spark, dims, least, volume):
     assert sorted(map(tuple, found.select("vec_id", "n_links", "component_id").collect())) == vector_groups_by_brute_force(rows, least)
 
 
+def test_similar_vectors_in_crowded_cells(spark):
+    rnd = np.random.default_rng(5)
+    centres = rnd.standard_normal((40, 16))
+    rows = [(i, (centres[i % 40] + rnd.standard_normal(16) * rnd.choice([0.02, 0.1])).tolist(), i % 40 % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.join(table, 0.98, volume=20, room=30)
+    assert sorted(map(tuple, found.select("vec_id", "n_links", "component_id").collect())) == vector_groups_by_brute_force(rows, 0.98)
+
+
+def test_search_for_similar_vectors_stores_each_vector_once(spark, monkeypatch):
+    written = []
+
+    def noted(df, name):
+        written.append(df := tables.stored(df, name))
+        return df
+
+    monkeypatch.setattr(vector_dedup, "stored", noted)
+    vectors = np.random.default_rng(6).standard_normal((500, 64)).tolist()
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert vector_dedup.join(table, volume=50).count() == 500
+    assert sum(df.count() for df in written) < 2 * len(vectors)
+
+
 def test_similar_vectors_without_rows_or_ids(spark):
     table = spark.createDataFrame([(None, [1.0, 2.0], 1), (4, [1.0, 2.0], 1), (4, [1.0, 2.0], 1), (None, [3.0, 1.0], 1)],
                                   "vec_id long, embedding array<float>, label int")
